@@ -13,11 +13,17 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
 
-def keep_smallest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_smallest(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    extra: Sequence[Column] = (),
+) -> DataFrame:
     """One row per `keys`: the smallest by `order`, ascending with NULLs last.
 
     Remaining columns break ties in their own order, so the choice never
-    depends on partitioning.
+    depends on partitioning.  `extra` aggregates (aliased) are computed in
+    the same pass and appended.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     fields = []
@@ -26,10 +32,12 @@ def keep_smallest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     for i, c in enumerate(rest):
         fields += [F.col(c).isNull().alias(f"_r{i}"), F.col(c)]
     best = F.min(F.struct(*fields)).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col("_best")[c].alias(c) for c in list(order) + rest]).select(
-        *df.columns
+    out = df.groupBy(*keys).agg(best, *extra)
+    names = [c for c in out.columns if c not in keys and c != "_best"]
+    picked = out.select(
+        *keys, *[F.col("_best")[c].alias(c) for c in list(order) + rest], *names
     )
+    return picked.select(*df.columns, *names)
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -54,20 +54,27 @@ def range_buckets(blocks: DataFrame, bits: int = 16) -> DataFrame:
     )
 
 
-def lookup_ranges(addresses: DataFrame, blocks: DataFrame, bits: int = 16) -> DataFrame:
+def lookup_ranges(
+    addresses: DataFrame, blocks: DataFrame, bits: int = 16, expanded: bool = False
+) -> DataFrame:
     """Narrowest containing block of every distinct address.
 
     `addresses` holds an `ip_address` column.  Addresses with an octet above
     255 get no number and no block.  Among containing blocks the smallest
-    `ip_end - ip_start` wins, ties to the lower `block_id`.
+    `ip_end - ip_start` wins, ties to the lower `block_id`.  Pass
+    `expanded=True` when `blocks` already went through `range_buckets`.
+    The join is an equi-join on the bucket, never a nested loop.
     """
     nums = addresses.select(
         "ip_address", ipv4_number("ip_address").alias("ip_number")
     ).withColumn("_bucket", F.shiftright("ip_number", bits))
-    expanded = range_buckets(
-        blocks.select("block_id", "ip_start", "ip_end", "org", "country", "region", "city"), bits
-    )
-    hits = nums.join(expanded, "_bucket", "inner").where(
+    if not expanded:
+        blocks = range_buckets(
+            blocks.select("block_id", "ip_start", "ip_end", "org", "country", "region", "city"),
+            bits,
+        )
+    expanded_blocks = blocks
+    hits = nums.join(expanded_blocks, "_bucket", "inner").where(
         F.col("ip_number").between(F.col("ip_start"), F.col("ip_end"))
     )
     best = hits.groupBy("ip_address").agg(

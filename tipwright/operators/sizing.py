@@ -1,0 +1,17 @@
+"""Broadcast only what has a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark `df` for broadcast when it holds at most `max_rows` rows.
+
+    The count runs on `df` alone (a small table by construction).  Above the
+    bound the frame is returned unmarked and the planner falls back to a
+    shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
