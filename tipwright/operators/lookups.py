@@ -104,3 +104,38 @@ def uncached(addresses: DataFrame, lookups: DataFrame) -> DataFrame:
     """Addresses with no stored successful answer."""
     answered = lookups.where(F.col("status") == OK_STATUS).select("ip_address")
     return addresses.join(answered, "ip_address", "left_anti")
+
+
+ANSWER_COLUMNS = ["status", "org", "hostname", "country", "region", "city"]
+ANSWER_SCHEMA = (
+    "ip_address string, fetched_at timestamp, status int, org string, hostname string, "
+    "country string, region string, city string"
+)
+
+
+def resolve(addresses: DataFrame, resolver, partitions: int) -> DataFrame:
+    """Ask `resolver` about every row of `addresses` (one `ip_address` each).
+
+    `resolver` takes a pandas Series of addresses and returns a pandas
+    DataFrame, row for row, with any of `ANSWER_COLUMNS`; `status` is the
+    service's status or NULL when it gave none.  Addresses are spread over
+    `partitions` tasks by hash, which bounds how many callers run at once;
+    each task calls the service from its own Arrow batches.
+    """
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            answers = resolver(pdf["ip_address"]).reset_index(drop=True)
+            out = answers.reindex(columns=ANSWER_COLUMNS)
+            out.insert(0, "ip_address", pdf["ip_address"].to_numpy())
+            out.insert(1, "fetched_at", pd.Timestamp.now(tz="UTC").tz_localize(None))
+            for c in ANSWER_COLUMNS:
+                out[c] = [None if pd.isna(v) else (int(v) if c == "status" else str(v)) for v in out[c]]
+            yield out
+
+    return addresses.select("ip_address").repartition(partitions, "ip_address").mapInPandas(
+        run, ANSWER_SCHEMA
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tipwright import config, schemas
@@ -10,14 +12,29 @@ from tipwright.sources.results import current_results
 
 
 def enrich(
-    current: DataFrame, lookups_df: DataFrame, cfg: config.PipelineConfig = config.DEFAULT
+    current: DataFrame,
+    lookups_df: DataFrame,
+    cfg: config.PipelineConfig = config.DEFAULT,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Enriched rows of parsed current results: one per IP entry (or one per
     result without entries), with the parsed entry and the address's current
-    lookup answer.  Columns in `schemas.ENRICHED_COLUMNS` order."""
-    parsed = entries.parse_ip_entries(entries.explode_ip_entries(current), cfg)
+    lookup answer.  Columns in `schemas.ENRICHED_COLUMNS` order, then the
+    `extra` columns of `current` (such as its version) carried along."""
     attrs = lookups.address_attributes(lookups.latest_lookups(lookups_df))
-    return lookups.enrich_with(parsed, attrs).select(*schemas.ENRICHED_COLUMNS)
+    return enrich_with_attributes(current, attrs, cfg, extra)
+
+
+def enrich_with_attributes(
+    current: DataFrame,
+    attributes: DataFrame,
+    cfg: config.PipelineConfig = config.DEFAULT,
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """As `enrich`, with the address attributes already resolved (one row per
+    address), so a stream can resolve them once and reuse them per batch."""
+    parsed = entries.parse_ip_entries(entries.explode_ip_entries(current), cfg)
+    return lookups.enrich_with(parsed, attributes).select(*schemas.ENRICHED_COLUMNS, *extra)
 
 
 def enrich_results(

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipwright import schemas
 from tipwright.functions.keys import report_id_from_key
 from tipwright.operators import lookups as ops
 from tipwright.operators.sizing import broadcast_if_small
@@ -128,3 +130,35 @@ def uncached_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Distinct addresses in results with no stored successful answer."""
     seen = ops.distinct_addresses(results.enrich_results(spark, root))
     return ops.uncached(seen, _lookups(spark, root))
+
+
+def _answers(spark: SparkSession, answers_table: str) -> DataFrame:
+    try:
+        return spark.read.schema(schemas.IP_LOOKUPS).parquet(answers_table)
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.IP_LOOKUPS)
+
+
+def resolve_addresses(
+    spark: SparkSession, root: str, answers_table: str, resolver, partitions: int = 64
+) -> DataFrame:
+    """Look up every address in results that has no successful answer yet,
+    once each, append the answers with their status to `answers_table`, and
+    return the whole lookup table (stored lookups plus every appended answer).
+
+    An address counts as answered only by a status-200 row, so failed or
+    timed-out lookups are stored but asked again on the next run.  The new
+    answers are written before anything reads them, so a retried task never
+    reaches the answers already committed, and the service is asked once per
+    address per run.  New `lookup_id`s follow the largest one in use.
+    """
+    known = _lookups(spark, root).unionByName(_answers(spark, answers_table))
+    seen = ops.distinct_addresses(results.parse_ip_entries(spark, root))
+    todo = ops.uncached(seen, known)
+    base = known.agg(F.coalesce(F.max("lookup_id"), F.lit(0))).first()[0]
+    answers = ops.resolve(todo, resolver, partitions).select(
+        (F.lit(base + 1) + F.monotonically_increasing_id()).alias("lookup_id"),
+        *[c for c in schemas.IP_LOOKUPS.fieldNames() if c != "lookup_id"],
+    )
+    answers.write.mode("append").parquet(answers_table)
+    return _lookups(spark, root).unionByName(_answers(spark, answers_table))

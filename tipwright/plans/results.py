@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipwright.functions.keys import report_id_from_key
 from tipwright.operators import entries as entry_ops
 from tipwright.plans.enrich import enrich
 from tipwright.sources import results as result_src
@@ -47,3 +48,12 @@ def parse_ip_entries(spark: SparkSession, root: str) -> DataFrame:
     """Every non-NULL IP entry parsed into address, type, port and times."""
     rows = explode_ip_entries(spark, root).where("raw_ip_entry IS NOT NULL")
     return entry_ops.parse_ip_entries(rows)
+
+
+def source_lineage(spark: SparkSession, files_root: str) -> DataFrame:
+    """Bucket, key and report id of every result file stored under
+    `<files_root>/<bucket>/<key>`, named exactly as the object was."""
+    docs = result_src.read_result_files(spark, files_root)
+    return docs.select(
+        "source_bucket", "source_key", report_id_from_key("source_key").alias("report_id")
+    )
