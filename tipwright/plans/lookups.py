@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tipwright import schemas
 from tipwright.functions.keys import report_id_from_key
+from tipwright.operators import entries as entry_ops
 from tipwright.operators import lookups as ops
 from tipwright.operators.sizing import broadcast_if_small
 from tipwright.plans import results
@@ -162,3 +163,32 @@ def resolve_addresses(
     )
     answers.write.mode("append").parquet(answers_table)
     return _lookups(spark, root).unionByName(_answers(spark, answers_table))
+
+
+def enrich_with_range_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched rows whose attributes come from the address's latest
+    successful lookup or, when it has none, from the narrowest owned block
+    containing it, so entries never looked up still reach the ISP route when
+    their range is known.  `attribute_source` is `lookup`, `range` or NULL.
+
+    The range lookup runs only on distinct addresses without an answer, and
+    both answer sets are unique per address, so the final join keeps one
+    row per entry.
+    """
+    current = results.current(spark, root)
+    rows = entry_ops.parse_ip_entries(entry_ops.explode_ip_entries(current))
+    answered = ops.address_attributes(ops.latest_lookups(_lookups(spark, root))).withColumn(
+        "attribute_source", F.lit("lookup")
+    )
+    unanswered = ops.distinct_addresses(rows).join(answered.select("ip_address"), "ip_address", "left_anti")
+    ranged = (
+        ops.lookup_ranges(unanswered, _blocks(spark, root), expanded=True)
+        .where(F.col("block_id").isNotNull())
+        .select(
+            "ip_address", "hosting_company", F.col("hosting_company").alias("asn_org"),
+            F.lit(None).cast("string").alias("hostname"), "country", "region", "city",
+            F.lit("range").alias("attribute_source"),
+        )
+    )
+    attrs = answered.unionByName(ranged)
+    return ops.enrich_with(rows, attrs).select(*schemas.ENRICHED_COLUMNS, "attribute_source")
