@@ -109,3 +109,19 @@ def test_http_resolver_without_a_response_stores_null_status():
     resolver = http_resolver("unknown-scheme://lookup/{ip}")
     got = resolver(pd.Series(["10.0.0.1"]))
     assert got["status"].isna().all() and got["org"].isna().all()
+
+
+def picky_service(addresses):
+    """Raises for any batch holding 10.1.0.3, as a broken client might."""
+    if any(a == "10.1.0.3" for a in addresses):
+        raise RuntimeError("service error")
+    return pd.DataFrame([{"status": 200, "org": "AS9 Test"} for _ in addresses])
+
+
+def test_resolver_failure_keeps_the_address_with_null_status(spark):
+    addrs = spark.range(6).select(F.concat(F.lit("10.1.0."), F.col("id").cast("string")).alias("ip_address"))
+    out = {r["ip_address"]: (r["status"], r["org"]) for r in
+           lookup_ops.resolve(addrs, picky_service, partitions=1).collect()}
+    assert len(out) == 6
+    assert out["10.1.0.3"] == (None, None)
+    assert all(v == (200, "AS9 Test") for k, v in out.items() if k != "10.1.0.3")

@@ -113,14 +113,32 @@ ANSWER_SCHEMA = (
 )
 
 
+def _answer_batch(resolver, addresses):
+    """The resolver's answers for a batch; if it raises, each address is
+    asked alone and one that still raises gets a row with NULL status."""
+    import pandas as pd
+
+    try:
+        return resolver(addresses).reset_index(drop=True)
+    except Exception:
+        rows = []
+        for a in addresses:
+            try:
+                rows.append(resolver(pd.Series([a])).reset_index(drop=True).iloc[0].to_dict())
+            except Exception:
+                rows.append({"status": None})
+        return pd.DataFrame(rows)
+
+
 def resolve(addresses: DataFrame, resolver, partitions: int) -> DataFrame:
     """Ask `resolver` about every row of `addresses` (one `ip_address` each).
 
     `resolver` takes a pandas Series of addresses and returns a pandas
     DataFrame, row for row, with any of `ANSWER_COLUMNS`; `status` is the
-    service's status or NULL when it gave none.  Addresses are spread over
-    `partitions` tasks by hash, which bounds how many callers run at once;
-    each task calls the service from its own Arrow batches.
+    service's status or NULL when it gave none.  An address the resolver
+    fails on is stored with a NULL status, never dropped.  Addresses are
+    spread over `partitions` tasks by hash, which bounds how many callers
+    run at once; each task calls the service from its own Arrow batches.
     """
     import pandas as pd
 
@@ -128,8 +146,7 @@ def resolve(addresses: DataFrame, resolver, partitions: int) -> DataFrame:
         for pdf in batches:
             if pdf.empty:
                 continue
-            answers = resolver(pdf["ip_address"]).reset_index(drop=True)
-            out = answers.reindex(columns=ANSWER_COLUMNS)
+            out = _answer_batch(resolver, pdf["ip_address"]).reindex(columns=ANSWER_COLUMNS)
             out.insert(0, "ip_address", pdf["ip_address"].to_numpy())
             out.insert(1, "fetched_at", pd.Timestamp.now(tz="UTC").tz_localize(None))
             for c in ANSWER_COLUMNS:
