@@ -211,3 +211,27 @@ def test_hourly_stream_updates_late_hours(spark, scratch_dir):
     got = {r["hour_start"]: (r["results"], r["messages"]) for r in
            arrival_streams.read_hourly(spark, out).collect()}
     assert got == {T0: (2, 2), T0 + dt.timedelta(hours=1): (1, 1)}
+
+
+def test_enrich_stream_over_result_files(spark, scratch_dir):
+    from tipwright.sources.results import read_result_file_stream, read_result_files
+
+    root = os.path.join(scratch_dir, "objects")
+    lookups = spark.createDataFrame(LOOKUPS, schemas.IP_LOOKUPS)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    # Each step writes new objects; the second rewrites none, so no version races.
+    files = [
+        [(key("300"), body("03001234567", [ENTRY])), ("extracted/CT report 301 (1).pdf.json/j/custom_output/0/result.json", body(None, [ISP_ENTRY]))],
+        [(key("302"), "{broken"), ("extracted/a+b%41.pdf.json/j/custom_output/0/result.json", body("03451234567", []))],
+    ]
+    for step in files:
+        for k, b in step:
+            path = os.path.join(root, BUCKET, k)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", encoding="utf-8") as f:
+                f.write(b)
+        q = result_streams.start_enrich_stream(read_result_file_stream(spark, root), lookups, out, ckpt)
+        batches.run_until_caught_up(q)
+    got = result_streams.read_enriched(spark, out)
+    assert counter(got) == counter(enrich_results(read_result_files(spark, root), lookups))
+    assert {r["report_id"] for r in got.collect()} == {"300", "CT report 301 (1)", "a+b%41"}

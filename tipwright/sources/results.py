@@ -111,22 +111,22 @@ def quarantine(current: DataFrame) -> DataFrame:
     )
 
 
-def read_result_files(spark: SparkSession, root: str) -> DataFrame:
-    """Result documents stored as files under `<root>/<bucket>/<key>`.
-
-    Each `result.json` file is read whole as one row; bucket and key come
-    from the file's location, decoded back to the object's exact name, so
-    spaces, `+`, `%` and non-ASCII letters survive.  `written_at` is the
-    file's modification time and `doc_id` is NULL.
-    """
-    root_path = root.rstrip("/")
-    files = (
-        spark.read.format("text")
+def _file_reader(reader, max_files: int | None = None):
+    r = (
+        reader.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "result.json")
-        .load(root_path)
     )
+    return r.option("maxFilesPerTrigger", max_files) if max_files else r
+
+
+def _stamp_files(files: DataFrame, root: str) -> DataFrame:
+    """Result rows of whole-file reads: bucket and key from the location,
+    decoded back to the object's exact name, so spaces, `+`, `%` and
+    non-ASCII letters survive.  `written_at` is the file's modification time
+    and `doc_id` is NULL."""
+    root_path = root.rstrip("/")
     # `_metadata.file_path` is a URI: decode it, then cut at the root.
     path = keys.decode_file_path(F.col("_metadata.file_path"))
     marker = root_path.split("://", 1)[-1] + "/"
@@ -138,3 +138,15 @@ def read_result_files(spark: SparkSession, root: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("body"),
     )
+
+
+def read_result_files(spark: SparkSession, root: str) -> DataFrame:
+    """Result documents stored as files under `<root>/<bucket>/<key>`, each
+    `result.json` file read whole as one row."""
+    return _stamp_files(_file_reader(spark.read).load(root.rstrip("/")), root)
+
+
+def read_result_file_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """As `read_result_files`, as a stream: each file is read once, when it
+    first appears under `root`."""
+    return _stamp_files(_file_reader(spark.readStream, max_files).load(root.rstrip("/")), root)
