@@ -20,14 +20,10 @@ from tipwright.operators.dedupe import keep_latest
 # quantifiers are possessive, so long values never backtrack.
 RECORD_PATTERN = r'((?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++)++)'
 
-MAX_COLUMNS = len(schemas.CSV_COLUMNS)
-_FIELDS_DDL = ", ".join(f"c{i} STRING" for i in range(MAX_COLUMNS))
-_CSV_OPTIONS = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
+# One field after its leading comma: a quoted value (doubled quotes inside)
+# or a run of anything but commas.  Runs inside quotes are possessive, so the
+# pattern backtracks per quote pair, never per character.
+FIELD_PATTERN = r',("(?:[^"]++|"")*"|[^,]*+)'
 
 
 def latest_files(files: DataFrame) -> DataFrame:
@@ -51,20 +47,28 @@ def parse_csv_text(files: DataFrame) -> DataFrame:
         F.regexp_extract_all("csv_text", F.lit(RECORD_PATTERN), 1).alias("_recs"),
     )
     header = F.transform(F.split(F.get(F.col("_recs"), 0), ","), lambda h: F.trim(h))
-    rows = recs.select(
+    # Header and data records are split before the explode, so each exploded
+    # record carries only the header, never its file's whole record list.
+    split = recs.select(
         "file_id", "file_key", header.alias("_header"),
-        F.posexplode(F.slice("_recs", 2, 1 << 30)).alias("_i", "_rec"),
+        F.slice("_recs", 2, 1 << 30).alias("_data"),
     )
-    parsed = rows.select(
-        "file_id", "file_key", "_header", (F.col("_i") + 1).alias("row_no"),
-        F.from_csv(F.col("_rec"), _FIELDS_DDL, _CSV_OPTIONS).alias("_f"),
+    rows = split.select(
+        "file_id", "file_key", "_header", F.posexplode("_data").alias("_i", "_rec"),
+    )
+    fields = F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), F.col("_rec")), F.lit(FIELD_PATTERN), 1),
+        _unquote,
+    )
+    out = rows.select(
+        "file_id", "file_key", "_header", (F.col("_i") + 1).alias("row_no"), fields.alias("_v")
     )
-    fields = F.array(*[F.col("_f")[f"c{i}"] for i in range(MAX_COLUMNS)])
-    out = parsed.select("file_id", "file_key", "row_no", "_header", fields.alias("_v"))
 
     def pick(name: str):
-        idx = F.array_position(F.col("_header"), F.lit(name))
-        return F.when(idx > 0, F.nullif(F.get(F.col("_v"), (idx - 1).cast("int")), F.lit(""))).alias(name)
+        # `array_position` is 0 when the header lacks the column, and `get`
+        # of index -1 is NULL, so each column reads the field list once.
+        idx = F.array_position(F.col("_header"), F.lit(name)) - 1
+        return F.get(F.col("_v"), idx.cast("int")).alias(name)
 
     return out.select(
         "file_id", F.col("row_no").cast("int").alias("row_no"), "file_key",
@@ -72,6 +76,12 @@ def parse_csv_text(files: DataFrame) -> DataFrame:
     )
 
 
+def _unquote(v):
+    """A field's value: quotes stripped and doubled quotes undone; empty is NULL."""
+    inner = F.replace(F.substring(v, 2, F.length(v) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(v.startswith('"'), inner).otherwise(v), F.lit(""))
+
+
 def scan_legacy_table(files: DataFrame) -> DataFrame:
     """Parsed rows of the current version of every legacy file."""
     return parse_csv_text(latest_files(files))
