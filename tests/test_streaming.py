@@ -235,3 +235,64 @@ def test_enrich_stream_over_result_files(spark, scratch_dir):
     got = result_streams.read_enriched(spark, out)
     assert counter(got) == counter(enrich_results(read_result_files(spark, root), lookups))
     assert {r["report_id"] for r in got.collect()} == {"300", "CT report 301 (1)", "a+b%41"}
+
+
+def test_resolve_stream_asks_each_new_address_once(spark, scratch_dir):
+    import pandas as pd
+
+    from tipwright.streaming import lookups as lookup_streams
+
+    def service(addresses):
+        # Made up: 10.9.9.9 never answers, everything else does.
+        return pd.DataFrame([
+            {"status": None} if a == "10.9.9.9" else {"status": 200, "org": "AS7 Test"}
+            for a in addresses
+        ])
+
+    asked = []
+    lookups = spark.createDataFrame(LOOKUPS[:1], schemas.IP_LOOKUPS)
+    landing = os.path.join(scratch_dir, "landing")
+    enriched, answers = os.path.join(scratch_dir, "enriched"), os.path.join(scratch_dir, "answers")
+    steps = [
+        [(1, key("400"), 0, body("0300", [ENTRY, ISP_ENTRY, "10.5.5.5 x"]))],
+        [(2, key("401"), 1, body("0300", ["10.5.5.5 again", ISP_ENTRY, "10.6.6.6 x"]))],
+    ]
+    for step in steps:
+        spark.createDataFrame(doc_rows(step), schemas.RESULT_DOCS).coalesce(1).write.mode("append").parquet(landing)
+        batches.run_until_caught_up(result_streams.start_enrich_stream(
+            result_streams.read_result_stream(spark, landing), lookups, enriched,
+            os.path.join(scratch_dir, "enrich-ckpt"),
+        ))
+        batches.run_until_caught_up(lookup_streams.start_resolve_stream(
+            result_streams.stream_enriched_log(spark, enriched), lookups, answers,
+            os.path.join(scratch_dir, "resolve-ckpt"), service, partitions=2,
+        ))
+        asked.append(sorted(
+            r["ip_address"] for r in lookup_streams.read_answers(spark, answers).collect()
+        ))
+    # 10.1.2.3 was answered already; 10.5.5.5 is asked once; the failed
+    # 10.9.9.9 is asked again when it arrives again.
+    assert asked[0] == ["10.5.5.5", "10.9.9.9"]
+    assert asked[1] == ["10.5.5.5", "10.6.6.6", "10.9.9.9", "10.9.9.9"]
+    table = lookup_streams.lookup_table(spark, lookups, answers)
+    ids = [r["lookup_id"] for r in table.collect()]
+    assert len(ids) == len(set(ids)) == 5
+
+
+def test_retried_resolve_batch_rewrites_its_own_answers(spark, scratch_dir):
+    import pandas as pd
+
+    from tipwright.streaming import lookups as lookup_streams
+
+    def service(addresses):
+        return pd.DataFrame([{"status": 200, "org": "AS7 Test"} for _ in addresses])
+
+    answers = os.path.join(scratch_dir, "answers")
+    rows = spark.createDataFrame(
+        [("10.7.7.7", True), ("10.7.7.8", True), ("10.7.7.9", False)], "ip_address string, is_row boolean"
+    )
+    lookups = spark.createDataFrame([], schemas.IP_LOOKUPS)
+    for _ in range(2):
+        batches.write_batch(lookup_streams.resolve_batch(rows, lookups, answers, 0, service, 2), answers, 0)
+    got = sorted(r["ip_address"] for r in lookup_streams.read_answers(spark, answers).collect())
+    assert got == ["10.7.7.7", "10.7.7.8"]
