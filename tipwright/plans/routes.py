@@ -117,3 +117,28 @@ def link_reports_by_address_time(spark: SparkSession, root: str) -> DataFrame:
         F.col("ip_address").isNotNull() & F.col("timestamp_pkt").isNotNull()
     )
     return linked(rows, ["ip_address", "timestamp_pkt"])
+
+
+def suspect_number_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per classified number and report naming it: the report number and the
+    report's activity span in local time, with its entry and address counts,
+    so an analyst following one suspect sees every report and when it was
+    active.
+
+    Entries are counted per report first and then joined to the report's
+    numbers, so a report with many entries is never repeated per number.
+    """
+    enriched = results.enrich_results(spark, root)
+    activity = enriched.groupBy("report_id").agg(
+        F.min("timestamp_pkt").alias("first_pkt"),
+        F.max("timestamp_pkt").alias("last_pkt"),
+        F.count("raw_ip_entry").alias("entries"),
+        F.count_distinct("ip_address").alias("addresses"),
+    )
+    numbers = routing.route_carrier_numbers(enriched).select(
+        "operator", "mobile_clean", "report_id", "report_number"
+    )
+    return numbers.join(activity, "report_id").select(
+        "operator", "mobile_clean", "report_id", "report_number",
+        "first_pkt", "last_pkt", "entries", "addresses",
+    )
