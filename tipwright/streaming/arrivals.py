@@ -88,10 +88,13 @@ def read_result_events(spark: SparkSession, out: str) -> DataFrame:
 
 
 def hourly_counts(messages: DataFrame, cfg: config.PipelineConfig = config.DEFAULT) -> DataFrame:
-    """Result records and messages per hour of `sent_at` among distinct
+    """Result records and messages per UTC hour of `sent_at` among distinct
     `messages`; hours without a result record are absent."""
     records = ntf.result_events(ntf.unnest_records(messages), cfg, extra=("sent_at",))
-    return records.groupBy(F.date_trunc("hour", "sent_at").alias("hour_start")).agg(
+    # Hours are UTC hours whatever the session time zone: whole hours since
+    # the epoch, back to a timestamp.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600)
+    return records.groupBy(hour.alias("hour_start")).agg(
         F.count("*").alias("results"),
         F.count_distinct("message_id").alias("messages"),
     )
