@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipwright import schemas
+from tipwright import config, schemas
 from tipwright.operators import routing
 from tipwright.plans import enrich as enrich_plan
 from tipwright.plans import results as result_jobs
@@ -127,3 +128,37 @@ def upsert_enriched_reports(spark: SparkSession, root: str, buckets: int = 64) -
         merge_results(spark, table, docs, later, lookups, buckets)
     return spark.read.parquet(table).select(*schemas.ENRICHED_COLUMNS)
 
+
+
+def route_changes(
+    spark: SparkSession,
+    routes_root: str,
+    old_run: str,
+    new_run: str,
+    routes: tuple[str, ...] = config.ALL_ROUTES,
+) -> DataFrame:
+    """Rows each route gained (`added`) or lost (`removed`) between two runs
+    written under `routes_root`, so a recipient can be sent only the change.
+
+    Rows compare on every column the route writes, as multisets; a route
+    without rows in a run counts as empty.  Each route is one shuffle on its
+    columns, whatever the number of rows.
+    """
+    parts = []
+    for route in routes:
+        try:
+            runs = csv_sink.read_route(spark, routes_root, route)
+        except AnalysisException:
+            continue
+        cols = csv_sink.route_columns(route)
+        old = runs.where(F.col("run_id") == old_run).select(*cols)
+        new = runs.where(F.col("run_id") == new_run).select(*cols)
+        for change, rows in (("added", new.exceptAll(old)), ("removed", old.exceptAll(new))):
+            parts.append(rows.select(F.lit(route).alias("route"), F.lit(change).alias("change"), *cols))
+    columns = ["change", *schemas.ROUTED_COLUMNS]
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out.select(*columns)
