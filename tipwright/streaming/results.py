@@ -12,6 +12,7 @@ rows of its latest version, which equals the batch enrichment of all input.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,7 +67,13 @@ def enrich_batch(
     docs: DataFrame, attributes: DataFrame, cfg: config.PipelineConfig = config.DEFAULT
 ) -> tuple[DataFrame, DataFrame]:
     """Enriched log rows and quarantined results of one batch of documents."""
-    current = current_results(docs, cfg)
+    return enrich_current(current_results(docs, cfg), attributes, cfg)
+
+
+def enrich_current(
+    current: DataFrame, attributes: DataFrame, cfg: config.PipelineConfig = config.DEFAULT
+) -> tuple[DataFrame, DataFrame]:
+    """Enriched log rows and quarantined results of a batch's parsed current results."""
     rows = enrich_with_attributes(current, attributes, cfg, extra=VERSION).withColumn(
         batches.ROW_FLAG, F.lit(True)
     )
@@ -105,9 +112,15 @@ def start_enrich_stream(
     attributes = lookups.address_attributes(lookups.latest_lookups(lookups_df)).checkpoint(eager=True)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        log_rows, quarantined = enrich_batch(batch, attributes, cfg)
-        batches.write_batch(log_rows, rows_log(out), batch_id)
-        batches.write_batch(quarantined, quarantine_log(out), batch_id)
+        # Both outputs come from the batch's parsed results: parse once.  A
+        # lost block is recomputed from the batch's input files.
+        current = current_results(batch, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            log_rows, quarantined = enrich_current(current, attributes, cfg)
+            batches.write_batch(log_rows, rows_log(out), batch_id)
+            batches.write_batch(quarantined, quarantine_log(out), batch_id)
+        finally:
+            current.unpersist()
 
     writer = docs.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
