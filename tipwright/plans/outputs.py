@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,13 +101,18 @@ def process_arrived_results(spark: SparkSession, root: str) -> DataFrame:
     enriched CSV per report, the five route folders and the quarantine list.
     Returns the enriched rows as stored."""
     out = work_folder(spark, "process_arrived_results")
-    current = announced_results(spark, root)
-    enriched = enrich_plan.enrich(current, read_table(spark, root, "ip_lookups"))
-    enriched.write.mode("overwrite").parquet(f"{out}/enriched")
+    # Enrichment and the quarantine list both start from the parsed results:
+    # parse once.  Lost blocks are recomputed from the tables.
+    current = announced_results(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        enriched = enrich_plan.enrich(current, read_table(spark, root, "ip_lookups"))
+        enriched.write.mode("overwrite").parquet(f"{out}/enriched")
+        result_src.quarantine(current).write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        current.unpersist()
     stored = spark.read.parquet(f"{out}/enriched")
     csv_sink.write_report_csv(stored, f"{out}/reports")
     route_outputs(stored, f"{out}/routes", uuid.uuid4().hex)
-    result_src.quarantine(current).write.mode("overwrite").parquet(f"{out}/quarantine")
     return stored
 
 
