@@ -9,7 +9,6 @@ import json
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from tipwright import config, schemas
 from tipwright.operators import routing
