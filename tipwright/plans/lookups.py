@@ -148,10 +148,11 @@ def resolve_addresses(
     return the whole lookup table (stored lookups plus every appended answer).
 
     An address counts as answered only by a status-200 row, so failed or
-    timed-out lookups are stored but asked again on the next run.  The new
-    answers are written before anything reads them, so a retried task never
-    reaches the answers already committed, and the service is asked once per
-    address per run.  New `lookup_id`s follow the largest one in use.
+    timed-out lookups are stored but asked again on the next run.  Answers
+    are written to storage before anything reads them, so no later step
+    calls the service again.  A task that Spark retries asks its addresses
+    again, and only one attempt's answers are kept.  New `lookup_id`s follow
+    the largest one in use.
     """
     known = _lookups(spark, root).unionByName(_answers(spark, answers_table))
     seen = ops.distinct_addresses(results.parse_ip_entries(spark, root))
