@@ -125,3 +125,40 @@ def test_resolver_failure_keeps_the_address_with_null_status(spark):
     assert len(out) == 6
     assert out["10.1.0.3"] == (None, None)
     assert all(v == (200, "AS9 Test") for k, v in out.items() if k != "10.1.0.3")
+
+
+class _Reply:
+    def __init__(self, status, body):
+        self.status, self._body = status, body
+
+    def read(self):
+        return self._body
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_resolver_maps_answers_and_errors():
+    import urllib.error
+
+    def open_url(req, timeout):
+        # Made-up service replies, keyed on the address in the URL.
+        if req.full_url.endswith("/10.0.0.1"):
+            return _Reply(200, b'{"org": "AS1 Example", "city": "", "country": "PK", "extra": 1}')
+        if req.full_url.endswith("/10.0.0.2"):
+            raise urllib.error.HTTPError(req.full_url, 429, "too many", {}, None)
+        if req.full_url.endswith("/10.0.0.3"):
+            return _Reply(200, b"not json")
+        raise TimeoutError()
+
+    resolver = http_resolver("https://lookup.example/{ip}", open_url=open_url)
+    got = resolver(pd.Series(["10.0.0.1", "10.0.0.2", "10.0.0.3", "10.0.0.4"]))
+    rows = [{k: (None if pd.isna(v) else v) for k, v in r.items()} for r in got.to_dict("records")]
+    assert rows[0] == {"status": 200, "org": "AS1 Example", "hostname": None, "country": "PK",
+                       "region": None, "city": None}
+    assert rows[1]["status"] == 429 and rows[1]["org"] is None
+    assert rows[2]["status"] is None
+    assert rows[3]["status"] is None

@@ -16,14 +16,20 @@ import urllib.request
 FIELDS = ("org", "hostname", "country", "region", "city")
 
 
-def http_resolver(url_template: str, timeout: float = 10.0, headers: dict[str, str] | None = None):
-    """Resolver calling `url_template.format(ip=<address>)` for every address."""
+def http_resolver(
+    url_template: str,
+    timeout: float = 10.0,
+    headers: dict[str, str] | None = None,
+    open_url=urllib.request.urlopen,
+):
+    """Resolver calling `url_template.format(ip=<address>)` for every address.
+    `open_url` opens a request (by default `urllib.request.urlopen`)."""
 
     def ask(address: str) -> dict:
         url = url_template.format(ip=urllib.parse.quote(address, safe=""))
         req = urllib.request.Request(url, headers=headers or {})
         try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
+            with open_url(req, timeout=timeout) as resp:
                 status = resp.status
                 body = json.loads(resp.read().decode("utf-8")) if status == 200 else {}
         except urllib.error.HTTPError as e:
