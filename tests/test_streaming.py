@@ -135,6 +135,10 @@ def test_route_stream_equals_batch(spark, scratch_dir):
     routes = Counter(r["route"] for r in got.collect())
     # 100 moved from Mobilink to Zong; 101 has a Ufone and a Mobilink number.
     assert routes == Counter({"zong": 1, "ufone": 1, "mobilink": 1, "ptcl": 1})
+    published = os.path.join(scratch_dir, "published")
+    counts = route_streams.publish_routes(spark, os.path.join(scratch_dir, "routes"), published, "r1")
+    assert counts == {"mobilink": 1, "ufone": 1, "telenor": 0, "zong": 1, "ptcl": 1}
+    assert not os.path.exists(os.path.join(published, "telenor"))
 
 
 def test_retried_batch_replaces_itself(spark, scratch_dir):

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tipwright import config
 from tipwright.functions.phones import is_target_isp, mobile_columns
 from tipwright.operators import routing
+from tipwright.sinks import csv as csv_sink
 from tipwright.streaming import batches
 from tipwright.streaming.results import KEY, VERSION
 
@@ -92,3 +93,11 @@ def read_routes(spark: SparkSession, out: str, cfg: config.PipelineConfig = conf
     mobiles = routing.route_carrier_numbers(current, cfg)
     ips = routing.route_isp_addresses(current, cfg)
     return routing.routed_rows(mobiles, ips)
+
+
+def publish_routes(
+    spark: SparkSession, out: str, routes_root: str, run_id: str, cfg: config.PipelineConfig = config.DEFAULT
+) -> dict[str, int]:
+    """Write the routes the stream has resolved so far as one run of the five
+    route folders under `routes_root`; returns the rows per route."""
+    return csv_sink.write_routes(read_routes(spark, out, cfg), routes_root, run_id)
