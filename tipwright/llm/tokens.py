@@ -1,91 +1,57 @@
-"""Byte-level BPE token ids of whole texts, with a cache of the pieces between
-spaces.
+"""Byte-level BPE token ids of whole texts.
 
-In this family of tokenizers a token never spans the step from a visible
-character to a space, so the pieces between single spaces can be encoded on
-their own and repeat often.  Texts with longer runs of white space are cut only
-at single spaces.
+The vocabulary comes from a `tokenizers` JSON file.  The merging itself runs in
+`tiktoken`, which gives the same ids about five times faster.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from array import array
 
-#: Pieces kept per Python worker, about 200 bytes each.
-CACHE_PIECES = 1_000_000
+#: Split pattern of the byte-level vocabularies: words, numbers and other signs
+#: with the space before them.
+SPLIT = (
+    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+)
 
-_RUN = re.compile(r"\s\s")
-_SINGLE = re.compile(r"(?<=\S) (?=\S)")
 
-
-def _byte_letters() -> dict[int, str]:
-    """The visible character by which byte-level vocabularies write each byte."""
+def _letter_bytes() -> dict[str, int]:
+    """The byte behind each visible character of a byte-level vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
 class Encoder:
-    """Encodes texts with a `tokenizers` file whose pre-tokenizer is byte-level."""
+    """Token ids without special tokens: their strings in a text are ordinary text."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self._whole = Tokenizer.from_file(path)
-        self._whole.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._word = self._whole.model.tokenize
-        self._letters = _byte_letters()
-        self._known: dict[str, bytes] = {}
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        found = self._whole.encode_batch(texts, add_special_tokens=False)
-        return [array("I", f.ids).tobytes() for f in found]
-
-    def _letters_only(self, word: str) -> bytes:
-        """Ids of a space and a word of letters, which the pre-tokenizer keeps whole."""
-        got = self._known.get(word)
-        if got is None:
-            shown = (" " + word).encode().decode("latin-1").translate(self._letters)
-            got = self._known[word] = array("I", [t.id for t in self._word(shown)]).tobytes()
-        return got
-
-    def _learn(self, pieces: set[str]) -> None:
-        known, odd = self._known, []
-        for p in pieces:
-            if p.isalpha():
-                self._letters_only(p)
-            elif p[-1:] in (".", ",") and p[:-1].isalpha():
-                known[p] = self._letters_only(p[:-1]) + self._stops[p[-1]]
-            else:
-                odd.append(p)
-        for p, ids in zip(odd, self._plain([" " + p for p in odd])):
-            known[p] = ids
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as unsigned 32-bit numbers in machine order."""
-        if len(self._known) > CACHE_PIECES:
-            self._known.clear()
-        self._stops = dict(zip(".,", self._plain([".", ","])))
-        known = self._known
-        cut = [_SINGLE.split(t) if _RUN.search(t) else t.split(" ") for t in texts]
-        heads = self._plain([pieces[0] for pieces in cut])
-        new: set[str] = set()
-        for pieces in cut:
-            del pieces[0]
-            new.update(pieces)
-        self._learn(new - known.keys())
-        look = known.__getitem__
-        return [head + b"".join(map(look, pieces)) for head, pieces in zip(heads, cut)]
+        source = Tokenizer.from_file(path)
+        special = {t.content for t in source.get_added_tokens_decoder().values()}
+        letters = _letter_bytes()
+        ranks = {
+            bytes(letters[c] for c in token): i
+            for token, i in source.get_vocab().items()
+            if token not in special
+        }
+        self._encode = tiktoken.Encoding(
+            os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
+
+    def __call__(self, text: str | None) -> array:
+        """Ids of one text; a null has none."""
+        return array("I", self._encode(text)) if text else array("I")
 
 
 _encoders: dict[str, Encoder] = {}
 
 
 def encoder(path: str) -> Encoder:
-    """This worker's encoder for a tokenizer file."""
+    """This process's encoder for a tokenizer file."""
     if path not in _encoders:
         _encoders[path] = Encoder(path)
     return _encoders[path]
