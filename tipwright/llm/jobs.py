@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipwright.llm import token_files as tf
-from tipwright.llm import vector_search, warc
+from tipwright.llm import contamination, main_text, vector_search, warc
 from tipwright.llm.tokens import default_tokenizer
 from tipwright.session import work_folder
 from tipwright.sources.tables import read_table
@@ -47,3 +47,16 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     tf.write_token_files(docs, folder, default_tokenizer(), end_id=2)
     return tf.token_index(spark, folder)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, root, "pages")
+    return main_text.extract_main_text(pages, main_text.learn_weights(pages))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document holds, also in edited form."""
+    return contamination.find_contamination(
+        read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    )

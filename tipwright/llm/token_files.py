@@ -26,12 +26,12 @@ ORC_OPTIONS = {
     "orc.create.index": "true",
     "orc.row.index.stride": "1000",
     "orc.stripe.size": str(64 << 20),
-    "compression": "zstd",
+    "compression": "none",  # run-length coded ids hardly get smaller
 }
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
-    """Write `doc_id, ids` of every document to ORC files in `folder`.
+    """Write `doc_id, n_tokens, ids` of every document to ORC files in `folder`.
 
     Each document's ids end with `end_id`; a null or empty text has that id
     alone.  Files follow each other in ascending `doc_id`, and so do the rows of
@@ -49,13 +49,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 flat = np.frombuffer(b"".join(ids), np.int32)
                 column = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], column], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(np.diff(ends).astype(np.int64)), column],
+                    ["doc_id", "n_tokens", "ids"],
+                )
 
     (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(encode, "doc_id long, ids array<int>")
+        .mapInArrow(encode, "doc_id long, n_tokens long, ids array<int>")
         .write.options(**ORC_OPTIONS)
         .orc(folder)
     )
@@ -80,11 +83,12 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     `start` counts the ids of all documents before it.  Documents are numbered
     within each file and files after each other, so no task sees the whole corpus.
     """
-    stored = spark.read.schema("doc_id long, ids array<int>").orc(folder)
-    rows = stored.select("doc_id", "ids", F.col("_metadata.file_name").alias("file")).mapInArrow(
+    stored = spark.read.schema("doc_id long, n_tokens long, ids array<int>").orc(folder)
+    stored = stored.withColumn("file", F.col("_metadata.file_name"))
+    rows = stored.select("doc_id", "ids", "file").mapInArrow(
         _digests, "doc_id long, file string, n_tokens long, ids_crc32 long"
     )
-    files = rows.groupBy("file").agg(
+    files = stored.groupBy("file").agg(
         F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("file_tokens")
     )
     before = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,19 +1,23 @@
 """Byte-level BPE token ids of whole texts.
 
 The vocabulary comes from a `tokenizers` JSON file.  The merging itself runs in
-`tiktoken`, which gives the same ids about five times faster.
+`tiktoken`, which gives the same ids several times faster.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 
 #: Split pattern of the byte-level vocabularies: words, numbers and other signs
-#: with the space before them.
-SPLIT = (
-    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
-)
+#: with the space before them, then white space.
+PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+SPLIT = PIECES + r"|\s+(?!\S)|\s+"
+#: The same for texts without runs of white space; it needs no look-ahead, which
+#: makes it a third faster.
+SPLIT_SINGLE = PIECES + r"|\s"
+RUN = re.compile(r"\s\s")
 
 
 def _letter_bytes() -> dict[str, int]:
@@ -38,13 +42,18 @@ class Encoder:
             for token, i in source.get_vocab().items()
             if token not in special
         }
-        self._encode = tiktoken.Encoding(
-            os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        self._encode, self._encode_single = (
+            tiktoken.Encoding(
+                os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+            ).encode_ordinary
+            for pattern in (SPLIT, SPLIT_SINGLE)
+        )
 
     def __call__(self, text: str | None) -> array:
         """Ids of one text; a null has none."""
-        return array("I", self._encode(text)) if text else array("I")
+        if not text:
+            return array("I")
+        return array("I", (self._encode if RUN.search(text) else self._encode_single)(text))
 
 
 _encoders: dict[str, Encoder] = {}
