@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tipwright.llm.bytehash import lower_ascii, mix, signed, text_blocks, word_grams, words
+from tipwright.llm.bytehash import signed, text_blocks, word_grams, words
 
 #: Words of a seed.
 SEED_WORDS = 3
@@ -170,11 +170,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     The seeds of an item are the n-grams that the fewest documents hold, so every
     item has seeds however common its wording.  An item with fewer than
     `SEED_WORDS` words has one seed, all its words; documents count as holding it
-    only if they have no other words.  Null and empty texts match nothing, and
-    repeated items are all reported.
+    only if they have no other words.  Upper and lower case are the same.  Null and
+    empty texts match nothing; repeated rows count once.
     """
     items = benchmark.select(
-        F.col("item_id").cast("long"), F.col("text").cast("string")
+        F.col("item_id").cast("long"), F.lower("text").alias("text")
     ).where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     grams = items.mapInArrow(_item_seeds, "item_id long, seed long, item_at int")

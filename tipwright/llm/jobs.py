@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipwright.llm import token_files as tf
-from tipwright.llm import contamination, main_text, vector_search, warc
+from tipwright.llm import contamination, main_text, packing, quality, vector_search, warc
 from tipwright.llm.tokens import default_tokenizer
 from tipwright.session import work_folder
 from tipwright.sources.tables import read_table
@@ -60,3 +60,23 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return contamination.find_contamination(
         read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
     )
+
+
+def held_out() -> Column:
+    """Whether a `doc_id` is kept from learning, to measure the classifier on it."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learnt from two thirds of the labels."""
+    labels = read_table(spark, root, "labels").where(~held_out())
+    scores = quality.score_documents(read_table(spark, root, "documents"), labels)
+    return scores.select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document packed with its neighbours into sequences of 2048 token ids."""
+    return packing.pack_documents(read_table(spark, root, "documents"), default_tokenizer())
