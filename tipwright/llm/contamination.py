@@ -176,7 +176,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(
         F.col("item_id").cast("long"), F.lower("text").alias("text")
     ).where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     grams = items.mapInArrow(_item_seeds, "item_id long, seed long, item_at int")
     hits = texts.mapInArrow(
         _document_hits(_seed_filter(grams)), "doc_id long, seed long, doc_at int"

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipwright.llm import token_files as tf
-from tipwright.llm import contamination, main_text, packing, quality, vector_search, warc
+from tipwright.llm import (
+    contamination, main_text, near_duplicates, packing, quality, vector_search, warc,
+)
 from tipwright.llm.tokens import default_tokenizer
 from tipwright.session import work_folder
 from tipwright.sources.tables import read_table
@@ -80,3 +82,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document packed with its neighbours into sequences of 2048 token ids."""
     return packing.pack_documents(read_table(spark, root, "documents"), default_tokenizer())
+
+
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near copies."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
