@@ -2,9 +2,11 @@
 
 Nodes (e.g. reports) are linked when they share a value (e.g. a phone
 number).  The component label of a node is the smallest node id reachable
-from it.  Labels are found by repeated minimum propagation through the
-values, each round followed by a pointer jump (a node adopts its label's
-label), until a round changes nothing:
+from it.  In each round a node is offered the smallest label among the nodes
+it shares a value with.  It takes the offer and passes it on to the node that
+its own label names, so whole trees of labels are joined at once; then every
+node adopts its label's label.  The number of rounds therefore grows with the
+logarithm of a chain's length:
 
 * every step is a grouped minimum or an equi-join, so a value shared by a
   third of all nodes is reduced by partial aggregation before the shuffle
@@ -28,13 +30,31 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def component_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _round(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """`node, label, old` after one round of offers and one jump."""
+    smallest = edges.join(labels, "node").groupBy("value").agg(F.min("label").alias("offer"))
+    offers = edges.join(smallest, "value").groupBy("node").agg(F.min("offer").alias("offer"))
+    offers = labels.join(offers, "node").where("offer < label")
+    passed_on = offers.select(F.col("label").alias("node"), "offer")
+    taken = (
+        offers.select("node", "offer").unionByName(passed_on)
+        .groupBy("node").agg(F.min("offer").alias("offer"))
+    )
+    stepped = labels.join(taken, "node", "left").select(
+        "node", F.col("label").alias("old"), F.least("label", "offer").alias("label")
+    )
+    target = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+    return stepped.join(target, "label", "left").select(
+        "node", F.least("label", "jump").alias("label"), "old"
+    )
+
+
+def component_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     `nodes` has one column `node`; `links` has `node` and `value`.  Links to
     nodes missing from `nodes` are ignored; duplicate links are harmless.
-    Returns `node, label`.  Raises if `max_rounds` rounds do not converge,
-    rather than returning a partial answer.
+    Returns `node, label`.
     """
     ids = nodes.select("node").where(F.col("node").isNotNull()).distinct()
     edges = _cut(
@@ -44,33 +64,16 @@ def component_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = 200)
         .join(ids, "node", "left_semi")
     )
     labels = _cut(ids.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        value_min = (
-            edges.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel"))
-        )
-        offered = edges.join(value_min, "value").groupBy("node").agg(
-            F.min("vlabel").alias("offer")
-        )
-        stepped = labels.join(offered, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-        )
-        # Pointer jump: follow the new label one step.
-        target = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = stepped.join(target, "label", "left").select(
-            "node", "old", F.least("label", F.coalesce("jump", "label")).alias("label")
-        )
-        jumped = _cut(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    changed = True
+    while changed:
+        stepped = _cut(_round(labels, edges))
+        labels = stepped.select("node", "label")
+        changed = bool(stepped.where("label <> old").head(1))
+    return labels
 
 
-def components(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """`node, label, size`: each node's component label and component size."""
-    labels = component_labels(nodes, links, max_rounds)
+    labels = component_labels(nodes, links)
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("node", "label", "size")
