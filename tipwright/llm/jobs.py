@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tipwright.llm import token_files as tf
 from tipwright.llm import (
-    contamination, main_text, near_duplicates, packing, quality, vector_search, warc,
+    contamination, main_text, near_duplicates, packing, quality, repeated_text,
+    vector_search, warc,
 )
 from tipwright.llm.tokens import default_tokenizer
 from tipwright.session import work_folder
@@ -87,3 +88,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near copies."""
     return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands earlier in the corpus, and what is left."""
+    docs = read_table(spark, root, "documents")
+    return repeated_text.remove_repeated_text(docs, keep_text=False).drop("kept")

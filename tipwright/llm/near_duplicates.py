@@ -5,10 +5,10 @@ cut into chunks.  Two signatures that differ in fewer places than the chunks can
 take hold a chunk with at most one difference (pigeonhole), so each chunk gives a
 key for every place left out, and all such pairs share a key.
 
-Within a key, sets are first compared with the smallest one only.  What this leaves
-apart is then compared pair by pair in blocks, where a pair must also pass bounds
-from sizes and from shingles that no other candidate holds.  Every link is confirmed
-on the full sets.
+Within a key, sets are first compared with one of them only: the smallest, then the
+one that shares most of its shingles.  What this leaves apart is compared pair by pair
+in blocks, where a pair must also pass bounds from sizes and from shingles that no
+other candidate holds.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -137,6 +137,16 @@ def _labels(links: DataFrame) -> DataFrame:
     )
 
 
+def _mixed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of keys whose sets are still in different groups, with the
+    smallest set of their group as `label`."""
+    rows = members.join(_labels(links), "doc_id", "left").withColumn(
+        "label", F.coalesce("label", "doc_id")
+    )
+    mixed = rows.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    return rows.join(mixed.where("least <> most").select("key"), "key")
+
+
 def _close_pairs(percent: int):
     """Pairs of one block or two whose sets are in different groups and may be linked."""
 
@@ -202,14 +212,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     stars = members.where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
     links = _cut(_linked(stars, sets, percent))
 
-    # Sets of one key that are still in different groups.
-    rows = members.where("members > 2").join(_labels(links), "doc_id", "left").select(
-        "key", "doc_id", "members", F.coalesce("label", "doc_id").alias("label")
-    )
-    mixed = rows.groupBy("key").agg(
-        F.min("label").alias("least"), F.max("label").alias("most")
-    ).where("least <> most")
-    rows = _cut(rows.join(mixed.select("key"), "key"))
+    rows = _cut(_mixed(members.where("members > 2"), links))
     own = (
         sets.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", F.explode("shingles").alias("shingle"))
@@ -226,11 +229,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         # With too many shingles of its own, a set is linked with nothing.
         .where(100 * (F.col("n_shingles") - F.col("alone")) >= percent * F.col("n_shingles"))
     )
+    # Again with one set per key, now the one that shares most of its shingles.
+    facts = _cut(facts)
+    rows = rows.join(facts, "doc_id")
+    middle = rows.groupBy("key").agg(
+        F.min(F.struct(F.col("alone") / F.col("n_shingles"), "doc_id")).alias("best")
+    )
+    stars = (
+        rows.join(middle.select("key", F.col("best.doc_id").alias("middle")), "key")
+        .where("doc_id <> middle")
+        .select(F.least("doc_id", "middle").alias("a"), F.greatest("doc_id", "middle").alias("b"))
+        .distinct()
+    )
+    links = _cut(links.unionByName(_linked(stars, sets, percent)))
+    rows = _mixed(rows.drop("label"), links)
     blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     rows = (
-        rows.join(facts, "doc_id")
-        .withColumn("blocks", blocks)
+        rows.withColumn("blocks", blocks)
         .withColumn("side", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("side", "other"))
