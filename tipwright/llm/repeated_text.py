@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipwright.llm.bytehash import PrefixHash, TextBlock, mix, signed, text_blocks
-from tipwright.llm.suffixes import common_extension, repeats_earlier, same_bytes
+from tipwright.llm.suffixes import (
+    common_extension, longest_shared, repeats_earlier, same_bytes,
+)
 
 #: Bytes of a repeated string, and of its anchor.
 WIDTH, ANCHOR = 100, 36
@@ -179,8 +181,15 @@ def _repeated_spans(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     far[kinds[sure]] = back[sure]
     near[kinds[sure]] = np.maximum(0, WIDTH - on[sure])
 
-    # Strings that the first copy does not have may repeat one another.
-    low, high = np.maximum(0, WIDTH - right[kinds]), left[kinds]
+    # Strings that the first copy does not have may repeat one another, as far as
+    # some other copy agrees before and after the anchor.
+    g = group[kinds]
+    filled = np.concatenate([data, np.zeros(WIDTH, np.uint8)])
+    after = longest_shared(PrefixHash(filled), filled, anchor[kinds], g, WIDTH)
+    filled = np.concatenate([data[::-1], np.zeros(WIDTH, np.uint8)])
+    prior = longest_shared(PrefixHash(filled), filled, len(data) - anchor[kinds], g, REACH)
+    low = WIDTH - np.minimum(after, right[kinds])
+    high = np.minimum(prior, left[kinds])
     count = np.maximum(0, high - low + 1)
     who = np.repeat(np.arange(len(kinds)), count)
     before = np.arange(len(who)) - np.repeat(np.cumsum(count) - count, count) + low[who]
@@ -236,6 +245,21 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans(pa.Table.from_batches(kept))
 
 
+def _whole_copies(texts: DataFrame) -> DataFrame:
+    """`doc_id, begins, ends` of texts that equal an earlier document's, all of which
+    goes.  Only digests are grouped."""
+    size = F.octet_length("text").cast("long")
+    digests = texts.select("doc_id", size.alias("ends"), F.sha2("text", 256).alias("digest"))
+    digests = digests.where(F.col("ends") >= WIDTH)
+    first = (
+        digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    return digests.join(first, "digest").where("doc_id <> first").select(
+        "doc_id", F.lit(0).cast("long").alias("begins"), "ends"
+    )
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """`doc_id, begins, ends` (bytes) of text that repeats earlier text; spans overlap."""
     anchors = texts.mapInArrow(_anchor_keys, "doc_id long, key long, twice boolean")
@@ -313,8 +337,11 @@ def remove_repeated_text(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string")
     ).repartition("doc_id")
+    copies = _whole_copies(texts)
     spans = (
-        repeated_spans(texts).groupBy("doc_id")
+        repeated_spans(texts.join(copies, "doc_id", "left_anti"))
+        .unionByName(copies)
+        .groupBy("doc_id")
         .agg(F.collect_list(F.struct("begins", "ends")).alias("spans"))
     )
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(

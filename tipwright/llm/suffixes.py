@@ -97,6 +97,21 @@ def sort_suffixes(
     return order
 
 
+def longest_shared(
+    text: PrefixHash, data: np.ndarray, starts: np.ndarray, segment: np.ndarray, width: int
+) -> np.ndarray:
+    """For each suffix the longest beginning, up to `width` bytes, that another one of
+    its run of `segment` has too: one of its neighbours in sorted order has it."""
+    order = sort_suffixes(text, data, starts, segment, width)
+    x, y = order[:-1], order[1:]
+    limit = np.where(segment[x] == segment[y], width, 0)
+    common = common_extension(text, starts[x], starts[y], limit)
+    out = np.zeros(len(starts), np.int64)
+    out[x] = common
+    out[y] = np.maximum(out[y], common)
+    return out
+
+
 def repeats_earlier(
     text: PrefixHash, data: np.ndarray, starts: np.ndarray, segment: np.ndarray, width: int
 ) -> np.ndarray:
