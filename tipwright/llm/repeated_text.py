@@ -29,7 +29,9 @@ REACH = WIDTH - ANCHOR
 #: Documents with one anchor that a task compares with each other.
 BLOCK_COPIES = 20_000
 #: Bytes of copies compared at once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 1 << 20
+#: Bytes of text hashed at once, so that the arrays stay in the processor's cache.
+HASHED_BYTES = 1 << 18
 
 
 def _sliding(ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -62,7 +64,7 @@ def _anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's distinct anchors, and whether it holds them twice."""
     for batch in batches:
-        for block in text_blocks(batch["text"]):
+        for block in text_blocks(batch["text"], HASHED_BYTES):
             _, keys, text = _anchors(block)
             order = np.lexsort((keys, text))
             keys, text = keys[order], text[order]
@@ -93,7 +95,7 @@ def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = batch["anchors"]
         offsets = wanted.offsets.to_numpy()
         keys, blocks = (wanted.values.field(n).to_numpy() for n in ("key", "blocks"))
-        for block in text_blocks(batch["text"]):
+        for block in text_blocks(batch["text"], HASHED_BYTES):
             at, found, text = _anchors(block)
             low, high = offsets[block.first], offsets[block.first + len(block)]
             owner = np.repeat(
@@ -334,10 +336,11 @@ def remove_repeated_text(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     an earlier start.  What repeats is judged on the texts as they are, not on what is
     left.  Null texts are empty.  Ids must be unique and not null.
     """
-    texts = docs.where("doc_id IS NOT NULL").select(
+    docs = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string")
-    ).repartition("doc_id")
-    copies = _whole_copies(texts)
+    )
+    texts = docs.repartition("doc_id")  # all joins below use this one shuffle
+    copies = _whole_copies(docs)
     spans = (
         repeated_spans(texts.join(copies, "doc_id", "left_anti"))
         .unionByName(copies)
