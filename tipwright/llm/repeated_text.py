@@ -341,8 +341,10 @@ def remove_repeated_text(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     )
     texts = docs.repartition("doc_id")  # all joins below use this one shuffle
     copies = _whole_copies(docs)
+    # Not an anti join, which the optimizer would move below the shuffle.
+    marked = texts.join(copies.select("doc_id", F.col("ends").alias("copied")), "doc_id", "left")
     spans = (
-        repeated_spans(texts.join(copies, "doc_id", "left_anti"))
+        repeated_spans(marked.where("copied IS NULL").drop("copied"))
         .unionByName(copies)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("begins", "ends")).alias("spans"))
