@@ -284,12 +284,15 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     partners = F.when(
         F.col("around").isNotNull(), F.sequence(F.lit(0), F.col("blocks") - 1)
     ).otherwise(F.array(F.lit(0)))
+    # What is known already needs no comparison and goes anywhere.
+    known = F.col("around").isNull()
+    anywhere = F.xxhash64("doc_id", "at").cast("int")
     paired = (
         copies.withColumn("side", side)
         .withColumn("other", F.explode(partners))
         .select(
-            "key", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
-            "doc_id", "at", "left", "around",
+            "key", F.when(known, anywhere).otherwise(F.least("side", "other")).alias("low"),
+            F.greatest("side", "other").alias("high"), "doc_id", "at", "left", "around",
         )
     )
     order = ["key", "low", "high"]
