@@ -108,26 +108,23 @@ def uncached(addresses: DataFrame, lookups: DataFrame) -> DataFrame:
 
 ANSWER_COLUMNS = ["status", "org", "hostname", "country", "region", "city"]
 ANSWER_SCHEMA = (
-    "ip_address string, fetched_at timestamp, status int, org string, hostname string, "
-    "country string, region string, city string"
+    "ip_address string, status int, org string, hostname string, country string, "
+    "region string, city string"
 )
 
 
-def _answer_batch(resolver, addresses):
-    """The resolver's answers for a batch; if it raises, each address is
-    asked alone and one that still raises gets a row with NULL status."""
+def _answers(resolver, addresses):
+    """The resolver's answer for each address, asked once and alone; one that
+    raises gets a row with NULL status."""
     import pandas as pd
 
-    try:
-        return resolver(addresses).reset_index(drop=True)
-    except Exception:
-        rows = []
-        for a in addresses:
-            try:
-                rows.append(resolver(pd.Series([a])).reset_index(drop=True).iloc[0].to_dict())
-            except Exception:
-                rows.append({"status": None})
-        return pd.DataFrame(rows)
+    rows = []
+    for a in addresses:
+        try:
+            rows.append(resolver(pd.Series([a])).iloc[0].to_dict())
+        except Exception:
+            rows.append({"status": None})
+    return pd.DataFrame(rows)
 
 
 def resolve(addresses: DataFrame, resolver, partitions: int) -> DataFrame:
@@ -135,7 +132,8 @@ def resolve(addresses: DataFrame, resolver, partitions: int) -> DataFrame:
 
     `resolver` takes a pandas Series of addresses and returns a pandas
     DataFrame, row for row, with any of `ANSWER_COLUMNS`; `status` is the
-    service's status or NULL when it gave none.  An address the resolver
+    service's status or NULL when it gave none.  It is called once per address,
+    so a failure never asks another address again.  An address the resolver
     fails on is stored with a NULL status, never dropped.  Addresses are
     spread over `partitions` tasks by hash, which bounds how many callers
     run at once; each task calls the service from its own Arrow batches.
@@ -146,13 +144,13 @@ def resolve(addresses: DataFrame, resolver, partitions: int) -> DataFrame:
         for pdf in batches:
             if pdf.empty:
                 continue
-            out = _answer_batch(resolver, pdf["ip_address"]).reindex(columns=ANSWER_COLUMNS)
+            out = _answers(resolver, pdf["ip_address"]).reindex(columns=ANSWER_COLUMNS)
             out.insert(0, "ip_address", pdf["ip_address"].to_numpy())
-            out.insert(1, "fetched_at", pd.Timestamp.now(tz="UTC").tz_localize(None))
             for c in ANSWER_COLUMNS:
                 out[c] = [None if pd.isna(v) else (int(v) if c == "status" else str(v)) for v in out[c]]
             yield out
 
-    return addresses.select("ip_address").repartition(partitions, "ip_address").mapInPandas(
+    answers = addresses.select("ip_address").repartition(partitions, "ip_address").mapInPandas(
         run, ANSWER_SCHEMA
     )
+    return answers.select("ip_address", F.current_timestamp().alias("fetched_at"), *ANSWER_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tipwright.functions.addresses import has_invalid_octet
 from tipwright.functions.entries import ipv6_text
 from tipwright.functions.keys import report_id_from_key
+from tipwright.functions.phones import is_target_isp
 from tipwright.operators import routing
 from tipwright.operators.aggregates import top_n
 from tipwright.plans import results
@@ -59,26 +60,19 @@ def daily_entry_counts(spark: SparkSession, root: str) -> DataFrame:
 def report_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per report: results, entries, addresses, routed rows and time span."""
     enriched = results.enrich_results(spark, root).where(F.col("report_id").isNotNull())
-    base = enriched.groupBy("report_id").agg(
+    # Routes keep one row per address and time, and one per number, so both are
+    # distinct counts over the same rows.
+    isp = F.when(is_target_isp("hosting_company"), F.struct("ip_address", "timestamp_pkt"))
+    number = F.when(F.col("operator").isNotNull(), F.col("mobile_clean"))
+    return routing.classify_numbers(enriched).groupBy("report_id").agg(
         F.count_distinct("source_bucket", "source_key").alias("results"),
         F.count("raw_ip_entry").alias("entries"),
         F.count_distinct("ip_address").alias("addresses"),
+        F.count_distinct(isp).alias("isp_rows"),
+        F.count_distinct(number).alias("carrier_numbers"),
         F.min("timestamp_pkt").alias("first_pkt"),
         F.max("timestamp_pkt").alias("last_pkt"),
     )
-    isp = routing.route_isp_addresses(enriched).groupBy("report_id").agg(
-        F.count("*").alias("isp_rows")
-    )
-    carrier = routing.route_carrier_numbers(enriched).groupBy("report_id").agg(
-        F.count("*").alias("carrier_numbers")
-    )
-    out = base.join(isp, "report_id", "left").join(carrier, "report_id", "left")
-    return out.select(
-        "report_id", "results", "entries", "addresses",
-        F.coalesce("isp_rows", F.lit(0)).alias("isp_rows"),
-        F.coalesce("carrier_numbers", F.lit(0)).alias("carrier_numbers"),
-        "first_pkt", "last_pkt",
-    )
 
 
 def top_addresses_by_reports(spark: SparkSession, root: str, n: int = 100) -> DataFrame:

@@ -13,12 +13,8 @@ from tipwright import schemas
 from tipwright.functions.keys import report_id_from_key
 from tipwright.operators import entries as entry_ops
 from tipwright.operators import lookups as ops
-from tipwright.operators.sizing import broadcast_if_small
 from tipwright.plans import results
-from tipwright.sources.tables import read_table
-
-# Blocks are a fixed-size table; this bounds what may be broadcast.
-MAX_BROADCAST_BLOCK_ROWS = 2_000_000
+from tipwright.sources.tables import is_missing_path, read_table
 
 
 def _lookups(spark: SparkSession, root: str) -> DataFrame:
@@ -41,10 +37,9 @@ def latest_ip_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def _blocks(spark: SparkSession, root: str) -> DataFrame:
     blocks = read_table(spark, root, "ip_blocks")
-    expanded = ops.range_buckets(
+    return ops.range_buckets(
         blocks.select("block_id", "ip_start", "ip_end", "org", "country", "region", "city")
     )
-    return broadcast_if_small(expanded, MAX_BROADCAST_BLOCK_ROWS)
 
 
 def enrich_by_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +131,9 @@ def uncached_addresses(spark: SparkSession, root: str) -> DataFrame:
 def _answers(spark: SparkSession, answers_table: str) -> DataFrame:
     try:
         return spark.read.schema(schemas.IP_LOOKUPS).parquet(answers_table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schemas.IP_LOOKUPS)
 
 

@@ -22,10 +22,10 @@ from tipwright.plans import enrich as enrich_plan
 from tipwright.plans import results as result_jobs
 from tipwright.session import work_folder
 from tipwright.sinks import csv as csv_sink
-from tipwright.plans.upsert import merge_results, write_bucketed_reports
+from tipwright.plans.upsert import merge_results, read_merged
 from tipwright.sources import legacy_csv, notifications
 from tipwright.sources import results as result_src
-from tipwright.sources.tables import read_table
+from tipwright.sources.tables import is_missing_path, read_table
 
 
 def write_enriched_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -88,12 +88,13 @@ def announced_results(spark: SparkSession, root: str) -> DataFrame:
     """Current results announced by a notification that matches the result rule."""
     docs = read_table(spark, root, "result_docs")
     announced = (
-        notifications.result_events(notifications.unnest_notifications(read_table(spark, root, "arrivals")))
+        notifications.result_events(notifications.unnest_records(read_table(spark, root, "arrivals")))
         .select(F.col("bucket").alias("source_bucket"), F.col("object_key").alias("source_key"))
         .distinct()
     )
-    current = result_src.current_results(docs)
-    return current.join(announced, ["source_bucket", "source_key"], "left_semi")
+    return result_src.current_results(
+        docs.join(announced, ["source_bucket", "source_key"], "left_semi")
+    )
 
 
 def process_arrived_results(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +120,7 @@ def process_arrived_results(spark: SparkSession, root: str) -> DataFrame:
 UPSERT_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def upsert_enriched_reports(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+def upsert_enriched_reports(spark: SparkSession, root: str) -> DataFrame:
     """Build the enriched table from results written before the cut-off,
     then merge the rest twice (the second merge changes nothing) and read
     the table back."""
@@ -128,11 +129,11 @@ def upsert_enriched_reports(spark: SparkSession, root: str, buckets: int = 64) -
     lookups = read_table(spark, root, "ip_lookups")
     cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
     early = docs.where(F.col("written_at") < cutoff)
-    write_bucketed_reports(enrich_plan.enrich_results(early, lookups), table, buckets, full=True)
     later = docs.where(F.col("written_at") >= cutoff)
-    for _ in range(2):
-        merge_results(spark, table, docs, later, lookups, buckets)
-    return spark.read.parquet(table).select(*schemas.ENRICHED_COLUMNS)
+    merge_results(table, 0, early, early, lookups)
+    for merge_id in (1, 2):
+        merge_results(table, merge_id, docs, later, lookups)
+    return read_merged(spark, table)
 
 
 
@@ -154,7 +155,9 @@ def route_changes(
     for route in routes:
         try:
             runs = csv_sink.read_route(spark, routes_root, route)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             continue
         cols = csv_sink.route_columns(route)
         old = runs.where(F.col("run_id") == old_run).select(*cols)

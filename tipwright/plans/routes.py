@@ -13,8 +13,9 @@ from tipwright.plans import results
 
 
 def route_carrier_numbers(spark: SparkSession, root: str) -> DataFrame:
-    """One classified number per report, ready for its carrier's output."""
-    return routing.route_carrier_numbers(results.enrich_results(spark, root))
+    """One classified number per report, ready for its carrier's output.  A result
+    has one number however many entries it lists, so none is exploded."""
+    return routing.route_carrier_numbers(results.current(spark, root))
 
 
 def route_isp_addresses(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +43,7 @@ def isp_entries(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_numbers_global(spark: SparkSession, root: str) -> DataFrame:
     """Classified numbers with one row per number across all reports; the
     kept row is the smallest by report, priority, report number and ESP."""
-    rows = routing.carrier_rows(results.enrich_results(spark, root))
+    rows = routing.carrier_rows(results.current(spark, root))
     return keep_smallest(
         rows,
         ["mobile_phone"],
@@ -135,7 +136,7 @@ def suspect_number_timeline(spark: SparkSession, root: str) -> DataFrame:
         F.count("raw_ip_entry").alias("entries"),
         F.count_distinct("ip_address").alias("addresses"),
     )
-    numbers = routing.route_carrier_numbers(enriched).select(
+    numbers = route_carrier_numbers(spark, root).select(
         "operator", "mobile_clean", "report_id", "report_number"
     )
     return numbers.join(activity, "report_id").select(

@@ -1,69 +1,64 @@
 """Incremental maintenance of the enriched table.
 
-The table is partitioned into report buckets (a hash of `report_id`).  A
-merge finds the buckets whose reports gained or changed a result, recomputes
-those buckets from all current results, and overwrites only them.  Every
-report is replaced whole, untouched buckets are never rewritten, and a merge
-run twice writes the same rows again.  The table is never read while it is
-written: recomputation starts from the results themselves.
+A merge finds the reports that gained or changed a result, recomputes only those
+from all their current results, and writes them under its own merge id with a
+marker for each.  Readers take every report's rows from its latest merge.  So a
+report is replaced whole, or disappears when none of its results can be read any
+more, and all other reports stay as they were written.  A merge that is repeated
+under its id replaces itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipwright import config
+from tipwright import config, schemas
 from tipwright.functions.keys import report_id_from_key
 from tipwright.plans.enrich import enrich_results
 from tipwright.sources.results import result_rows
 
-BUCKET_COLUMN = "report_bucket"
 
-
-def report_bucket(report_id: Column, buckets: int) -> Column:
-    """Stable bucket of a report id."""
-    return F.pmod(F.xxhash64(report_id), F.lit(buckets)).cast("int")
-
-
-def write_bucketed_reports(enriched: DataFrame, table: str, buckets: int, full: bool) -> None:
-    """Write enriched rows partitioned by report bucket.  `full` replaces the
-    whole table; otherwise only the buckets present are replaced."""
-    (
-        enriched.withColumn(BUCKET_COLUMN, report_bucket(F.col("report_id"), buckets))
-        .repartition(BUCKET_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if full else "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(table)
-    )
-
-
-def affected_buckets(new_docs: DataFrame, buckets: int, cfg=config.DEFAULT) -> list[int]:
-    """Buckets of the reports named by new results.  At most `buckets` values
-    reach the driver, whatever the size of the input."""
-    ids = result_rows(new_docs, cfg).select(
-        report_bucket(report_id_from_key("source_key"), buckets).alias("b")
+def touched_reports(new_docs: DataFrame, cfg=config.DEFAULT) -> DataFrame:
+    """Distinct `report_id` of the results in `new_docs`, NULL among them."""
+    return result_rows(new_docs, cfg).select(
+        report_id_from_key("source_key").alias("report_id")
     ).distinct()
-    return sorted(r["b"] for r in ids.collect())
 
 
 def merge_results(
-    spark: SparkSession,
     table: str,
+    merge_id: int,
     all_docs: DataFrame,
     new_docs: DataFrame,
     lookups: DataFrame,
-    buckets: int,
     cfg=config.DEFAULT,
-) -> list[int]:
-    """Merge `new_docs` (already part of `all_docs`) into the table; returns
-    the buckets rewritten."""
-    touched = affected_buckets(new_docs, buckets, cfg)
-    if not touched:
-        return touched
-    scope = all_docs.where(
-        report_bucket(report_id_from_key("source_key"), buckets).isin(touched)
+) -> None:
+    """Merge `new_docs` (already part of `all_docs`) into the table.  Merge ids
+    ascend; the first merge is the initial load."""
+    touched = touched_reports(new_docs, cfg)
+    scope = all_docs.join(
+        touched, report_id_from_key("source_key").eqNullSafe(touched["report_id"]), "left_semi"
+    )
+    rows = enrich_results(scope, lookups, cfg).withColumn("is_row", F.lit(True))
+    markers = touched.withColumn("is_row", F.lit(False))
+    rows.unionByName(markers, allowMissingColumns=True).write.mode("overwrite").parquet(
+        f"{table}/merge_id={merge_id}"
+    )
+
+
+def read_merged(spark: SparkSession, table: str) -> DataFrame:
+    """Every report's enriched rows as its latest merge wrote them.
+
+    Only markers are grouped; a report with very many rows is joined, not gathered.
+    """
+    log = spark.read.parquet(table)
+    latest = (
+        log.where("NOT is_row").groupBy("report_id").agg(F.max("merge_id").alias("merge_id"))
     )
-    write_bucketed_reports(enrich_results(scope, lookups, cfg), table, buckets, full=False)
-    return touched
+    rows = log.where("is_row")
+    return rows.join(
+        latest,
+        rows["report_id"].eqNullSafe(latest["report_id"]) & (rows["merge_id"] == latest["merge_id"]),
+        "left_semi",
+    ).select(*schemas.ENRICHED_COLUMNS)

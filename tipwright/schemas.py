@@ -85,11 +85,15 @@ _BUCKET_KEY = T.StructType(
     ]
 )
 
+# One element of a store notification's `Records`.
+STORE_RECORD = T.StructType([T.StructField("s3", _BUCKET_KEY)])
+
 # Both notification shapes in one schema: a store notification carries
-# `Records`, a bus event carries `source`, `detail-type` and `detail`.
+# `Records`, a bus event carries `source`, `detail-type` and `detail`.  Records are
+# kept as text, so that one odd element does not spoil the others.
 ENVELOPE = T.StructType(
     [
-        T.StructField("Records", T.ArrayType(T.StructType([T.StructField("s3", _BUCKET_KEY)]))),
+        T.StructField("Records", T.ArrayType(S)),
         T.StructField("source", S),
         T.StructField("detail-type", S),
         T.StructField("detail", _BUCKET_KEY),

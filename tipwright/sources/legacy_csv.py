@@ -11,19 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipwright import schemas
-from tipwright.functions.keys import report_folder_from_key
+from tipwright import config, schemas
+from tipwright.functions.keys import decode_file_path, report_folder_from_key
 from tipwright.operators.dedupe import keep_latest
 
-# One CSV record: quoted values (which may span lines and double their
-# quotes) or runs of other characters, up to an unquoted line break.  The
-# quantifiers are possessive, so long values never backtrack.
-RECORD_PATTERN = r'((?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++)++)'
+# Separators, and the private-use characters that stand for them inside quotes.
+SEPARATORS, HIDDEN = ",\r\n", "\ue000\ue001\ue002"
 
-# One field after its leading comma: a quoted value (doubled quotes inside)
-# or a run of anything but commas.  Runs inside quotes are possessive, so the
-# pattern backtracks per quote pair, never per character.
-FIELD_PATTERN = r',("(?:[^"]++|"")*"|[^,]*+)'
+
+def _hide_quoted(text):
+    """The text with the separators inside quoted values replaced.  Every second
+    piece between quotes is quoted; a doubled quote only adds an empty piece."""
+    pieces = F.transform(
+        F.split(text, '"'),
+        lambda s, i: F.when(i % 2 == 1, F.translate(s, SEPARATORS, HIDDEN)).otherwise(s),
+    )
+    return F.array_join(pieces, '"')
 
 
 def latest_files(files: DataFrame) -> DataFrame:
@@ -44,7 +47,9 @@ def parse_csv_text(files: DataFrame) -> DataFrame:
     """
     recs = files.select(
         "file_id", F.col("source_key").alias("file_key"),
-        F.regexp_extract_all("csv_text", F.lit(RECORD_PATTERN), 1).alias("_recs"),
+        F.filter(
+            F.split(_hide_quoted(F.col("csv_text")), r"[\r\n]"), lambda r: r != ""
+        ).alias("_recs"),
     )
     header = F.transform(F.split(F.get(F.col("_recs"), 0), ","), lambda h: F.trim(h))
     # Header and data records are split before the explode, so each exploded
@@ -56,10 +61,7 @@ def parse_csv_text(files: DataFrame) -> DataFrame:
     rows = split.select(
         "file_id", "file_key", "_header", F.posexplode("_data").alias("_i", "_rec"),
     )
-    fields = F.transform(
-        F.regexp_extract_all(F.concat(F.lit(","), F.col("_rec")), F.lit(FIELD_PATTERN), 1),
-        _unquote,
-    )
+    fields = F.transform(F.split("_rec", ","), _unquote)
     out = rows.select(
         "file_id", "file_key", "_header", (F.col("_i") + 1).alias("row_no"), fields.alias("_v")
     )
@@ -78,7 +80,8 @@ def parse_csv_text(files: DataFrame) -> DataFrame:
 
 def _unquote(v):
     """A field's value: quotes stripped and doubled quotes undone; empty is NULL."""
-    inner = F.replace(F.substring(v, 2, F.length(v) - 2), F.lit('""'), F.lit('"'))
+    inner = F.replace(F.substring(v, F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"'))
+    inner = F.translate(inner, HIDDEN, SEPARATORS)
     return F.nullif(F.when(v.startswith('"'), inner).otherwise(v), F.lit(""))
 
 
@@ -99,7 +102,8 @@ def legacy_enriched_rows(parsed: DataFrame) -> DataFrame:
 
 def read_legacy_files(spark: SparkSession, path: str) -> DataFrame:
     """Legacy files in storage, read with the fixed all-text schema.  Files
-    with 8 columns are padded with NULL; `file_key` is the file's location."""
+    with 8 columns are padded with NULL; `file_key` is the object's key,
+    `enriched/<id>/<id>_enriched.csv`, wherever the folder lies."""
     df = (
         spark.read.schema(schemas.CSV_SCHEMA)
         .option("header", "true")
@@ -109,4 +113,6 @@ def read_legacy_files(spark: SparkSession, path: str) -> DataFrame:
         .option("pathGlobFilter", "*_enriched.csv")
         .csv(path)
     )
-    return df.select(F.col("_metadata.file_path").alias("file_key"), *schemas.CSV_COLUMNS)
+    name = F.substring_index(decode_file_path("_metadata.file_path"), "/", -2)
+    key = F.concat(F.lit(f"{config.ENRICHED_PREFIX}/"), name)
+    return df.select(key.alias("file_key"), *schemas.CSV_COLUMNS)

@@ -8,6 +8,7 @@ never logged.
 
 from __future__ import annotations
 
+import http.client
 import json
 import urllib.error
 import urllib.parse
@@ -34,7 +35,7 @@ def http_resolver(
                 body = json.loads(resp.read().decode("utf-8")) if status == 200 else {}
         except urllib.error.HTTPError as e:
             return {"status": e.code}
-        except (urllib.error.URLError, TimeoutError, OSError, ValueError):
+        except (OSError, ValueError, http.client.HTTPException):
             return {"status": None}
         if status != 200 or not isinstance(body, dict):
             return {"status": status}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tipwright import config, schemas
 from tipwright.functions import keys
+from tipwright.functions.documents import is_one_object, one_json_object
 from tipwright.operators.dedupe import keep_latest
 
 PARSED_COLUMNS = [
@@ -36,23 +37,14 @@ def parse_results(docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT)
     verbatim with empty strings as NULL, and `ip_entries`, the IP list with
     every element as text (numbers as JSON text, nulls and `''` as NULL).
     """
-    parsed = F.from_json(
-        F.col("body"),
-        schemas.result_body_schema(cfg),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD},
-    )
-    j = F.col("_j")
+    parsed = one_json_object("body", schemas.result_body_schema(cfg))
+    j = F.get(F.col("_j.items"), 0)
     ir = j["inference_result"]
-    corrupt = j[schemas.CORRUPT_FIELD]
+    corrupt = F.col("_j")[schemas.CORRUPT_FIELD]
     ip_list = ir[cfg.ip_list_field]
     # A failed conversion of a field keeps the rest of the record and sets the
-    # corrupt column; a syntax error discards the record.  Only when the
-    # corrupt column is set and nothing survived is a second look needed.
-    is_object = (
-        F.when(j.isNull(), F.lit(False))
-        .when(corrupt.isNull() | ir.isNotNull(), F.lit(True))
-        .otherwise(F.json_object_keys("body").isNotNull())
-    )
+    # corrupt column; a syntax error discards the record.
+    is_object = is_one_object(F.col("_j"))
     out = docs.select(
         "doc_id", "source_bucket", "source_key", "written_at",
         keys.report_id_from_key("source_key").alias("report_id"),

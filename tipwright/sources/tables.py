@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read `<root>/<name>.parquet`."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"

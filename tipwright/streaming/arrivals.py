@@ -1,8 +1,8 @@
 """The notification feed filtered and counted as it is delivered.
 
-Both streams drop redelivered messages with streaming deduplication on
-`message_id`, whose state holds every id delivered so far, so a message
-redelivered much later is still dropped.  No watermark is set: a watermark
+Both streams apply the result rule first and then drop redelivered records with
+streaming deduplication.  Its state holds the ids of all matching records so far,
+so one redelivered much later is still dropped.  No watermark is set: a watermark
 would forget old ids and count late redeliveries again.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tipwright import config
 from tipwright.sources import notifications as ntf
+from tipwright.sources.tables import is_missing_path
 from tipwright.streaming import batches
 
 S = T.StringType()
@@ -69,7 +70,7 @@ def start_result_event_stream(
     """Start writing the result-announcing records of `arrivals` to the
     parquet folder `out`.  The file sink records each committed batch in its
     own log, so a restart never writes a batch's records twice."""
-    events = ntf.result_events(ntf.unnest_notifications(arrivals), cfg)
+    events = ntf.distinct_records(ntf.result_events(ntf.unnest_records(arrivals), cfg))
     writer = (
         events.writeStream.format("parquet")
         .option("path", out)
@@ -83,14 +84,15 @@ def read_result_events(spark: SparkSession, out: str) -> DataFrame:
     """Records the event stream has committed (only committed batches count)."""
     try:
         return spark.read.schema(RESULT_EVENTS).parquet(out)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], RESULT_EVENTS)
 
 
-def hourly_counts(messages: DataFrame, cfg: config.PipelineConfig = config.DEFAULT) -> DataFrame:
-    """Result records and messages per UTC hour of `sent_at` among distinct
-    `messages`; hours without a result record are absent."""
-    records = ntf.result_events(ntf.unnest_records(messages), cfg, extra=("sent_at",))
+def hourly_counts(records: DataFrame) -> DataFrame:
+    """Distinct result records and their messages per UTC hour of `sent_at`; hours
+    without a record are absent."""
     # Hours are UTC hours whatever the session time zone: whole hours since
     # the epoch, back to a timestamp.
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600)
@@ -110,17 +112,17 @@ def start_hourly_stream(
 ) -> StreamingQuery:
     """Start counting result records per hour into the log at `out`.
 
-    Messages are deduplicated across batches in state; each micro-batch then
-    holds messages never counted before, so its per-hour counts are written
+    Records are deduplicated across batches in state; each micro-batch then
+    holds records never counted before, so its per-hour counts are written
     under the batch id and added to the hour on read.  A late message adds
     to its hour's counts in the batch it arrives in.
     """
-    messages = arrivals.dropDuplicates(["message_id"])
+    events = ntf.result_events(ntf.unnest_records(arrivals), cfg, extra=("sent_at",))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(hourly_counts(batch, cfg), out, batch_id)
+        batches.write_batch(hourly_counts(batch), out, batch_id)
 
-    writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = ntf.distinct_records(events).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from tipwright.sources.tables import is_missing_path
+
 BATCH_COLUMN = "batch_id"
 ROW_FLAG = "is_row"
 
@@ -39,7 +41,9 @@ def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
     full = log_schema(schema)
     try:
         return spark.read.schema(full).option("basePath", log).parquet(log)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], full)
 
 
