@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
+from functools import cache
 
 from tokenizers import Tokenizer
 
@@ -17,10 +18,15 @@ TEXTS = [
 ]
 
 
-def plain_ids(text):
+@cache
+def library():
     t = Tokenizer.from_file(default_tokenizer())
     t.encode_special_tokens = True
-    return t.encode(text or "", add_special_tokens=False).ids
+    return t
+
+
+def plain_ids(text):
+    return library().encode(text or "", add_special_tokens=False).ids
 
 
 def test_encoder_equals_library(medium):

@@ -286,7 +286,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ).otherwise(F.array(F.lit(0)))
     # What is known already needs no comparison and goes anywhere.
     known = F.col("around").isNull()
-    anywhere = F.xxhash64("doc_id", "at").cast("int")
+    anywhere = F.hash("doc_id", "at")
     paired = (
         copies.withColumn("side", side)
         .withColumn("other", F.explode(partners))
