@@ -22,7 +22,7 @@ _BYTE_VALUES = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64)
 ) + np.uint64(1)
 
 #: Bytes hashed at once; a longer text forms a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _powers: dict[str, np.ndarray] = {}
 

@@ -22,7 +22,7 @@ from tipwright.llm.tokens import encoder
 
 WINDOW = 2048
 #: A shard's documents: as many as come until it holds this many token ids.
-SHARD_TOKENS = 8_000_000
+SHARD_TOKENS = 4_000_000
 #: The rarest token ids of a document that ask for its neighbours, and that the
 #: index holds.
 QUERY_TERMS, INDEX_TERMS = 12, 48

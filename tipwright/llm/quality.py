@@ -22,6 +22,9 @@ from tipwright.llm.bytehash import TextBlock, mix, text_blocks, words
 #: Words share this many vectors by their hash; this bounds the model's size.
 WORD_SLOTS = 1 << 14
 DIMENSIONS = 64
+PLACES = [f"place_{i}" for i in range(DIMENSIONS)]
+#: Bytes of text whose neighbours are summed at once.
+SUMMED_BYTES = 4 << 20
 #: Labelled documents the network is fitted on, at most.
 SAMPLE_ROWS = 20_000
 #: Numbers that describe a document.
@@ -43,7 +46,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """This task's part of every word vector."""
     total = np.zeros(WORD_SLOTS * DIMENSIONS)
     for batch in batches:
-        for block in text_blocks(batch["text"]):
+        for block in text_blocks(batch["text"], SUMMED_BYTES):
             w = words(block, lower=False)
             if len(w.hash) < 2:
                 continue
@@ -55,18 +58,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 total += np.bincount(
                     at * DIMENSIONS + place[by], sign[by] * joined, len(total)
                 )
-    used = np.flatnonzero(total.reshape(WORD_SLOTS, DIMENSIONS).any(axis=1))
-    vectors = total.reshape(WORD_SLOTS, DIMENSIONS)[used]
-    for i in range(0, len(used), 4096):
-        part = vectors[i : i + 4096]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(used[i : i + 4096].repeat(DIMENSIONS).astype(np.int32)),
-                pa.array(np.tile(np.arange(DIMENSIONS, dtype=np.int32), len(part))),
-                pa.array(part.ravel()),
-            ],
-            ["slot", "place", "value"],
-        )
+    vectors = total.reshape(WORD_SLOTS, DIMENSIONS)
+    used = np.flatnonzero(vectors.any(axis=1))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(used.astype(np.int32)), *map(pa.array, vectors[used].T.copy())],
+        ["slot", *PLACES],
+    )
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
@@ -76,14 +73,13 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     """
     parts = (
         docs.select(F.col("text").cast("string"))
-        .mapInArrow(_neighbours, "slot int, place int, value double")
+        .mapInArrow(_neighbours, ", ".join(["slot int", *(f"{p} double" for p in PLACES)]))
         .groupBy("slot")
-        .pivot("place", list(range(DIMENSIONS)))
-        .agg(F.sum("value"))
+        .agg(*[F.sum(p) for p in PLACES])
     )
     out = np.zeros((WORD_SLOTS, DIMENSIONS))
     for r in parts.toLocalIterator():
-        out[r[0]] = [x or 0.0 for x in r[1:]]
+        out[r[0]] = r[1:]
     return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
