@@ -6,9 +6,12 @@ take hold a chunk with at most one difference (pigeonhole), so each chunk gives
 key for every place left out, and all such pairs share a key.
 
 Within a key, sets are first compared with the smallest one only.  What this leaves
-apart is then compared pair by pair in blocks, where a pair must also pass bounds
-from sizes and from shingles that no other candidate holds.  Every link is confirmed
-on the full sets.
+apart is then compared in blocks by parity sketches: the bits in which two sketches
+differ are a lower bound on the shingles in which the sets differ.  A block first
+gives one likely link for each two groups that it would join, and only for groups
+that are apart even then, every pair the bound allows.  So a large group of near
+copies gives about as many pairs as it has members.  Every link is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -94,6 +97,17 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Per slot, whether an odd number of shingles falls there.
+
+    There are as many slots as shingles, up to the next power of two.  Folding the
+    halves onto each other gives the sketch with half the slots.
+    """
+    slots = max(64, 1 << (len(shingles) - 1).bit_length())
+    at = (shingles & np.uint64(slots - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=slots) & 1).astype(np.uint8)).tobytes()
+
+
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, sets in _sets(batch["text"]):
@@ -104,8 +118,9 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.ListArray.from_arrays(
                         pa.array(ends), pa.array(signed(np.concatenate(sets)))
                     ),
+                    pa.array([_sketch(s) for s in sets]),
                 ],
-                ["doc_id", "shingles"],
+                ["doc_id", "shingles", "sketch"],
             )
 
 
@@ -137,35 +152,95 @@ def _labels(links: DataFrame) -> DataFrame:
     )
 
 
-def _close_pairs(percent: int):
-    """Pairs of one block or two whose sets are in different groups and may be linked."""
+def _folded(sketches: list[bytes], slots: int) -> np.ndarray:
+    """Sketches of `slots` slots or twice as many, as rows of `slots` slots."""
+    rows = np.zeros((len(sketches), slots // 64), np.uint64)
+    for row, sketch in zip(rows, sketches):
+        for half in np.frombuffer(sketch, np.uint64).reshape(-1, len(row)):
+            row ^= half
+    return rows
+
+
+def _close_pairs(percent: int, spanning: bool):
+    """Pairs of one block or two whose sets are in different groups and may be linked.
+
+    With `spanning`, a pair is left out if earlier ones already join its groups.
+    """
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        ids, group, size, alone, side = (
-            rows[n].to_numpy() for n in ("doc_id", "label", "n_shingles", "alone", "side")
+        ids, label, size, side = (
+            rows[n].to_numpy() for n in ("doc_id", "label", "n_shingles", "side")
         )
+        label = label.copy()
         places = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8)
         places = places.reshape(-1, PLACES)
-        common = size - alone
-        # A set with too many shingles of its own is linked with nothing.
-        able = np.flatnonzero(100 * common >= percent * size)
+        sketches = rows["sketch"].to_pylist()
+        slots = np.array([8 * len(s) for s in sketches])
+        two_blocks = side.min() != side.max()
         found = [np.zeros((0, 2), np.int64)]
-        one_block = side.min() == side.max()
-        for i in able if one_block else able[side[able] == side.min()]:
-            others = able[ids[able] > ids[i]] if one_block else able[side[able] == side.max()]
-            others = others[group[others] != group[i]]
-            most = np.minimum(common[i], common[others])
-            others = others[100 * most >= percent * (size[i] + size[others] - most)]
-            far = (places[others] != places[i]).sum(axis=1)
-            near = ids[others[far <= MAX_DISTANCE]]
-            found.append(np.stack([np.minimum(near, ids[i]), np.maximum(near, ids[i])], axis=1))
+        # Sets whose slots differ by more than a factor of two differ too much in size.
+        for level in np.unique(slots):
+            here = np.flatnonzero((slots == level) | (slots == 2 * level))
+            bits = _folded([sketches[i] for i in here], level)
+            for k in np.flatnonzero(slots[here] == level):
+                i = here[k]
+                apart = (label[here] != label[i]) & ((slots[here] > level) | (ids[here] > ids[i]))
+                if two_blocks:
+                    apart &= side[here] != side[i]
+                other = np.flatnonzero(apart)
+                far = (places[here[other]] != places[i]).sum(axis=1)
+                other = other[far <= MAX_DISTANCE]
+                total = size[i] + size[here[other]]
+                differ = np.bitwise_count(bits[other] ^ bits[k]).sum(axis=1).astype(np.int64)
+                differ = np.maximum(differ, np.abs(size[i] - size[here[other]]))
+                # The sets share (total - differ) / 2 shingles of (total + differ) / 2.
+                able = 100 * (total - differ) >= percent * (total + differ)
+                near = here[other[able]]
+                if spanning and len(near):
+                    near = near[np.argsort(differ[able], kind="stable")]
+                    joined, first = np.unique(label[near], return_index=True)
+                    near = near[first]
+                    label[np.isin(label, joined)] = label[i]
+                found.append(
+                    np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])], axis=1)
+                )
         pairs = np.unique(np.concatenate(found), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return close
 
 
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """`key, doc_id, members, label` of the keys whose sets are in different groups."""
+    rows = members.where("members > 2").join(_labels(links), "doc_id", "left").select(
+        "key", "doc_id", "members", F.coalesce("label", "doc_id").alias("label")
+    )
+    mixed = rows.groupBy("key").agg(
+        F.min("label").alias("least"), F.max("label").alias("most")
+    ).where("least <> most")
+    return _cut(rows.join(mixed.select("key"), "key"))
+
+
+def _pairs(rows: DataFrame, facts: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """The pairs `a, b` to confirm, from all pairs of blocks of each key."""
+    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    return (
+        rows.join(facts, "doc_id")
+        .withColumn("blocks", blocks)
+        .withColumn("side", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("side", "other"))
+        .withColumn("high", F.greatest("side", "other"))
+        .select(
+            "key", "low", "high", "side", "doc_id", "label", "n_shingles", "signature", "sketch"
+        )
+        .groupBy("key", "low", "high")
+        .applyInArrow(_close_pairs(percent, spanning), "a long, b long")
+        .distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """`doc_id, n_shingles, component_id, kept` of every row of `doc_id, text`.
 
@@ -197,54 +272,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = _cut(keys.join(shared, "key").select("key", "doc_id", "a", "members"))
     candidates = members.select("doc_id").distinct()
     sets = _cut(docs.join(candidates, "doc_id", "left_semi").mapInArrow(
-        _shingles, "doc_id long, shingles array<long>"
+        _shingles, "doc_id long, shingles array<long>, sketch binary"
     ))
     stars = members.where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
     links = _cut(_linked(stars, sets, percent))
 
-    # Sets of one key that are still in different groups.
-    rows = members.where("members > 2").join(_labels(links), "doc_id", "left").select(
-        "key", "doc_id", "members", F.coalesce("label", "doc_id").alias("label")
-    )
-    mixed = rows.groupBy("key").agg(
-        F.min("label").alias("least"), F.max("label").alias("most")
-    ).where("least <> most")
-    rows = _cut(rows.join(mixed.select("key"), "key"))
-    own = (
-        sets.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("alone"))
-    )
-    facts = (
-        classes.select("doc_id", "n_shingles", "signature")
-        .join(own, "doc_id", "left")
-        .fillna(0, "alone")
-        # With too many shingles of its own, a set is linked with nothing.
-        .where(100 * (F.col("n_shingles") - F.col("alone")) >= percent * F.col("n_shingles"))
-    )
-    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    rows = (
-        rows.join(facts, "doc_id")
-        .withColumn("blocks", blocks)
-        .withColumn("side", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("side", "other"))
-        .withColumn("high", F.greatest("side", "other"))
-    )
-    pairs = (
-        rows.select(
-            "key", "low", "high", "side", "doc_id", "label", "n_shingles", "alone", "signature"
-        )
-        .groupBy("key", "low", "high")
-        .applyInArrow(_close_pairs(percent), "a long, b long")
-        .distinct()
+    facts = classes.select("doc_id", "n_shingles", "signature").join(
+        sets.select("doc_id", "sketch"), "doc_id"
     )
-    labels = _labels(_cut(links.unionByName(_linked(pairs, sets, percent))))
+    for spanning in (True, False):
+        pairs = _pairs(_apart(members, links), facts, percent, spanning)
+        links = _cut(links.unionByName(_linked(pairs, sets, percent)))
+    labels = _labels(links)
 
     of_class = classes.join(labels, "doc_id", "left").select(
         *same, F.coalesce("label", "doc_id").alias("component_id")
