@@ -24,7 +24,7 @@ WORD_SLOTS = 1 << 14
 DIMENSIONS = 64
 PLACES = [f"place_{i}" for i in range(DIMENSIONS)]
 #: Bytes of text whose neighbours are summed at once.
-SUMMED_BYTES = 4 << 20
+SUMMED_BYTES = 1 << 20
 #: Labelled documents the network is fitted on, at most.
 SAMPLE_ROWS = 20_000
 #: Numbers that describe a document.
