@@ -212,14 +212,22 @@ def _close_pairs(percent: int, spanning: bool):
 
 
 def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
-    """`key, doc_id, members, label` of the keys whose sets are in different groups."""
+    """`key, doc_id, members, label` of the keys whose sets are in different groups;
+    of keys with the same sets, one."""
     rows = members.where("members > 2").join(_labels(links), "doc_id", "left").select(
-        "key", "doc_id", "members", F.coalesce("label", "doc_id").alias("label")
+        "key", "doc_id", "a", "members", F.coalesce("label", "doc_id").alias("label")
     )
-    mixed = rows.groupBy("key").agg(
-        F.min("label").alias("least"), F.max("label").alias("most")
-    ).where("least <> most")
-    return _cut(rows.join(mixed.select("key"), "key"))
+    mixed = (
+        rows.groupBy("key", "a", "members")
+        .agg(
+            F.min("label").alias("least"), F.max("label").alias("most"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+        )
+        .where("least <> most")
+        .groupBy("a", "members", "who")
+        .agg(F.min("key").alias("key"))
+    )
+    return _cut(rows.drop("a").join(mixed.select("key"), "key"))
 
 
 def _pairs(rows: DataFrame, facts: DataFrame, percent: int, spanning: bool) -> DataFrame:
