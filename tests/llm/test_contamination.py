@@ -57,3 +57,12 @@ def test_planted_passages(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == want and len(rows) == len(want)
     assert ct.find_contamination(df.limit(0), benchmark).count() == 0
     assert ct.find_contamination(df, benchmark.limit(0)).count() == 0
+
+
+def test_copy_with_few_words_in_a_row(spark):
+    item = [f"w{i}" for i in range(30)]
+    edited = [f"x{i}" if i % 4 == 3 else w for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(edited)), (2, "w0 w1 x")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    rows = ct.find_contamination(docs, benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.score) for r in rows] == [(1, 7, (2 * 23 - 7) / 60)]

@@ -1,9 +1,8 @@
 """Training documents that hold passages of a benchmark, also edited ones.
 
-Short word n-grams that are rare in the corpus tie a document to a test item.
-Around those seeds the item is aligned with the document's words by the
-Smith-Waterman algorithm, so replaced, added and dropped words only lower the
-score.
+Short word n-grams tie a document to a test item.  Around those seeds the item is
+aligned with the document's words by the Smith-Waterman algorithm, so replaced,
+added and dropped words only lower the score.
 """
 
 from __future__ import annotations
@@ -12,15 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipwright.llm.bytehash import signed, text_blocks, word_grams, words
 
 #: Words of a seed.
 SEED_WORDS = 3
-#: Share of an item's n-grams, the rarest in the corpus, that serve as seeds.
-RARE_SHARE = 0.6
 #: An item is found in a document from this share of its best possible score.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -167,8 +164,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     `score` is the alignment score as a share of that of a full copy, and
     `first_word` the place in the document where the aligned passage begins.
 
-    The seeds of an item are the n-grams that the fewest documents hold, so every
-    item has seeds however common its wording.  An item with fewer than
+    Every n-gram of an item is a seed, so an edited copy is found by any `SEED_WORDS`
+    words in a row that it keeps, however common they are.  An item with fewer than
     `SEED_WORDS` words has one seed, all its words; documents count as holding it
     only if they have no other words.  Upper and lower case are the same.  Null and
     empty texts match nothing; repeated rows count once.
@@ -181,17 +178,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = texts.mapInArrow(
         _document_hits(_seed_filter(grams)), "doc_id long, seed long, doc_at int"
     )
-    # Only n-grams of the benchmark are left, and a document counts once for each.
-    hits = hits.join(grams.select("seed").distinct(), "seed", "left_semi")
-    common = hits.groupBy("seed").agg(F.approx_count_distinct("doc_id").alias("documents"))
-    rarity = Window.partitionBy("item_id").orderBy(F.coalesce("documents", F.lit(0)), "seed")
-    seeds = (
-        grams.join(common, "seed", "left")
-        .withColumn("place", F.percent_rank().over(rarity))
-        .where(F.col("place") <= RARE_SHARE)
-    )
     lengths = items.select("item_id", F.size(F.split("text", r"\s+")).alias("item_words"))
-    seeds = seeds.join(lengths, "item_id").select("item_id", "seed", "item_at", "item_words")
+    seeds = grams.join(lengths, "item_id").select("item_id", "seed", "item_at", "item_words")
     # Where the item would begin in the document; seeds of one copy agree nearly.
     found = hits.join(seeds, "seed").select(
         "doc_id", "item_id", "item_words",
