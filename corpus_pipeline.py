@@ -30,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id."""
-    copies = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
+    copies = near_duplicate_groups(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
 
 

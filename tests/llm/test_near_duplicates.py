@@ -14,7 +14,7 @@ def shingles(text):
     return frozenset(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) if w else frozenset()
 
 
-def brute(rows):
+def brute(rows, percent=85):
     sets = {i: shingles(t) for i, t in rows}
     label = {i: i for i in sets}
     changed = True
@@ -22,16 +22,16 @@ def brute(rows):
         changed = False
         for i, a in sets.items():
             for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 85 * len(a | b) and label[i] > label[j]:
+                if a and b and 100 * len(a & b) >= percent * len(a | b) and label[i] > label[j]:
                     label[i] = label[j]
                     changed = True
     return {i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
-def found(spark, rows):
+def found(spark, rows, **options):
     df = spark.createDataFrame([(i, t, "x", 1) for i, t in rows],
                                "doc_id long, text string, label string, key int")
-    return {r[0]: tuple(r)[1:] for r in nd.near_duplicate_groups(df).collect()}
+    return {r[0]: tuple(r)[1:] for r in nd.near_duplicate_groups(df, **options).collect()}
 
 
 def test_equals_all_pairs(spark):
@@ -64,6 +64,22 @@ def test_blocks_of_a_common_key(spark, monkeypatch):
     assert found(spark, rows) == brute(rows)
 
 
+def test_keys_follow_the_threshold(spark):
+    assert nd.scheme(85) == (7, 6, 17)
+    for percent in (50, 70, 80, 90, 100):
+        cut = nd.scheme(percent)
+        assert cut.places <= nd.MAX_PLACES
+        differs = (1 - percent / 100) * 255 / 256
+        assert (1 - nd._at_most(1, cut.chunk_bytes, differs)) ** cut.chunks <= nd.MISSED_KEYS
+    rng = random.Random(12)
+    rows = []
+    for i in range(150):
+        base = [str(rng.random()) for _ in range(94)]
+        copy = [*base[:-10], *(str(rng.random()) for _ in range(10))]  # 80 of 100 shingles
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(copy))]
+    assert found(spark, rows, percent=80) == brute(rows, 80)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicate_groups(df).count() == 0

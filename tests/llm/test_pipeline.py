@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import corpus_pipeline as cp
 
@@ -21,3 +22,17 @@ def test_each_stage_works_on_what_is_left(spark, small):
     assert not [r for r in rows for item in leaks if item.text in r.text]
     pieces = cp.pack(spark, docs, small).collect()
     assert {p.doc_id for p in pieces} == {r.doc_id for r in rows}
+
+
+def made_up(spark, *texts):
+    """Rows of `documents` with texts that are made up for the test."""
+    rows = [(i, t, "en", "test", len(t)) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+
+
+def test_near_copies_from_80_percent(spark, small):
+    rng = random.Random(3)
+    base = [str(rng.random()) for _ in range(94)]
+    copy = [*base[:-9], *(str(rng.random()) for _ in range(9))]  # 81 of 99 shingles
+    docs = made_up(spark, " ".join(base), " ".join(copy))
+    assert [r.doc_id for r in cp.keep_one_of_each(spark, docs, small).collect()] == [0]

@@ -17,6 +17,8 @@ full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +30,58 @@ from tipwright.operators.components import component_labels
 from tipwright.session import checkpoint_root
 
 SHINGLE_WORDS = 5
-#: Chunks of a signature, and bytes of a chunk.  Signatures that differ in up to
-#: `2 * CHUNKS - 1` places have a chunk with at most one difference.
-CHUNKS, CHUNK_BYTES = 7, 6
-PLACES = CHUNKS * CHUNK_BYTES
-#: Pairs that differ in more places are not compared in full.  At a similarity of
-#: 0.85 one pair in 100,000 does.
-MAX_DISTANCE = 17
+#: Places of a signature at most; each gives a key.
+MAX_PLACES = 42
+#: Bytes of a chunk at most; a key has 48 bits for them.
+MAX_CHUNK_BYTES = 6
+#: How likely two sets exactly as similar as the threshold may share no key, and how
+#: likely they may differ in too many places to be compared in full.
+MISSED_KEYS, MISSED_DISTANCE = 3e-5, 2e-5
 #: Sets of one key that a task compares with each other.
 BLOCK_SETS = 4096
 
-_FACTORS = np.random.default_rng(11).integers(0, 2**63, PLACES, dtype=np.uint64) * np.uint64(
+_FACTORS = np.random.default_rng(11).integers(0, 2**63, MAX_PLACES, dtype=np.uint64) * np.uint64(
     2
 ) + np.uint64(1)
 
 
+class Scheme(NamedTuple):
+    """How signatures are cut: chunks, bytes of a chunk, and in how many places a pair
+    may differ."""
+
+    chunks: int
+    chunk_bytes: int
+    max_distance: int
+
+    @property
+    def places(self) -> int:
+        return self.chunks * self.chunk_bytes
+
+
+def _at_most(k: int, n: int, chance: float) -> float:
+    """Probability that at most `k` of `n` places differ."""
+    return sum(comb(n, i) * chance**i * (1 - chance) ** (n - i) for i in range(k + 1))
+
+
+def scheme(percent: int) -> Scheme:
+    """The longest chunks, whose keys are shared by the fewest others, that still find
+    pairs with a similarity of `percent`."""
+    differs = (1 - percent / 100) * 255 / 256  # unequal hashes can share their byte
+    for size in range(MAX_CHUNK_BYTES, 0, -1):
+        missed = 1 - _at_most(1, size, differs)
+        chunks = 1
+        while missed**chunks > MISSED_KEYS and chunks * size <= MAX_PLACES:
+            chunks += 1
+        if chunks * size <= MAX_PLACES:
+            break
+    places = chunks * size
+    distance = next(
+        d for d in range(places + 1)
+        if d == places or 1 - _at_most(d, places, differs) <= MISSED_DISTANCE
+    )
+    return Scheme(chunks, size, distance)
+
+
 def _sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
     """For blocks of texts: the first one's place and the distinct shingles of each."""
     for block in text_blocks(column):
@@ -52,49 +91,56 @@ def _sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield block.first, [np.unique(grams[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, sets in _sets(batch["text"]):
-            sizes = np.array([len(s) for s in sets])
-            full = np.flatnonzero(sizes)
-            places = np.zeros((len(sets), PLACES), np.uint8)
-            sums = np.zeros((2, len(sets)), np.uint64)
-            if len(full):
-                every = np.concatenate(sets)
-                starts = (np.cumsum(sizes) - sizes)[full]
-                for k, factor in enumerate(_FACTORS):
-                    low = np.minimum.reduceat(every * factor, starts)
-                    places[full, k] = mix(low) >> np.uint64(56)
-                sums[0, full] = np.add.reduceat(every, starts)
-                sums[1, full] = np.add.reduceat(mix(every + np.uint64(1)), starts)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"].slice(first, len(sets)), pa.array(sizes.astype(np.int64)),
-                    pa.array(signed(sums[0])), pa.array(signed(sums[1])),
-                    pa.array([row.tobytes() for row in places]),
-                ],
-                ["doc_id", "n_shingles", "sum_a", "sum_b", "signature"],
-            )
+def _signatures(n_places: int):
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, sets in _sets(batch["text"]):
+                sizes = np.array([len(s) for s in sets])
+                full = np.flatnonzero(sizes)
+                places = np.zeros((len(sets), n_places), np.uint8)
+                sums = np.zeros((2, len(sets)), np.uint64)
+                if len(full):
+                    every = np.concatenate(sets)
+                    starts = (np.cumsum(sizes) - sizes)[full]
+                    for k, factor in enumerate(_FACTORS[:n_places]):
+                        low = np.minimum.reduceat(every * factor, starts)
+                        places[full, k] = mix(low) >> np.uint64(56)
+                    sums[0, full] = np.add.reduceat(every, starts)
+                    sums[1, full] = np.add.reduceat(mix(every + np.uint64(1)), starts)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["doc_id"].slice(first, len(sets)), pa.array(sizes.astype(np.int64)),
+                        pa.array(signed(sums[0])), pa.array(signed(sums[1])),
+                        pa.array([row.tobytes() for row in places]),
+                    ],
+                    ["doc_id", "n_shingles", "sum_a", "sum_b", "signature"],
+                )
+
+    return signatures
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(cut: Scheme):
     """A key for each chunk and each place in it that may differ."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        places = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8)
-        chunks = places.reshape(-1, CHUNKS, CHUNK_BYTES).astype(np.int64)
-        out = np.empty((batch.num_rows, CHUNKS, CHUNK_BYTES), np.int64)
-        for gone in range(CHUNK_BYTES):
-            value = np.zeros(chunks.shape[:2], np.int64)
-            for k in range(CHUNK_BYTES):
-                value = value * 256 + (0 if k == gone else chunks[:, :, k])
-            out[:, :, gone] = value + ((np.arange(CHUNKS) * CHUNK_BYTES + gone) << 48)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].take(pa.array(np.arange(batch.num_rows).repeat(PLACES))),
-             pa.array(out.ravel())],
-            ["doc_id", "key"],
-        )
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            places = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8)
+            chunks = places.reshape(-1, cut.chunks, cut.chunk_bytes).astype(np.int64)
+            out = np.empty((batch.num_rows, cut.chunks, cut.chunk_bytes), np.int64)
+            for gone in range(cut.chunk_bytes):
+                value = np.zeros(chunks.shape[:2], np.int64)
+                for k in range(cut.chunk_bytes):
+                    value = value * 256 + (0 if k == gone else chunks[:, :, k])
+                out[:, :, gone] = value + ((np.arange(cut.chunks) * cut.chunk_bytes + gone) << 48)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(np.arange(batch.num_rows).repeat(cut.places))),
+                 pa.array(out.ravel())],
+                ["doc_id", "key"],
+            )
+
+    return keys
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
@@ -166,6 +212,7 @@ def _close_pairs(percent: int, spanning: bool):
 
     With `spanning`, a pair is left out if earlier ones already join its groups.
     """
+    cut = scheme(percent)
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
@@ -174,7 +221,7 @@ def _close_pairs(percent: int, spanning: bool):
         )
         label = label.copy()
         places = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8)
-        places = places.reshape(-1, PLACES)
+        places = places.reshape(-1, cut.places)
         sketches = rows["sketch"].to_pylist()
         slots = np.array([8 * len(s) for s in sketches])
         two_blocks = side.min() != side.max()
@@ -190,7 +237,7 @@ def _close_pairs(percent: int, spanning: bool):
                     apart &= side[here] != side[i]
                 other = np.flatnonzero(apart)
                 far = (places[here[other]] != places[i]).sum(axis=1)
-                other = other[far <= MAX_DISTANCE]
+                other = other[far <= cut.max_distance]
                 total = size[i] + size[here[other]]
                 differ = np.bitwise_count(bits[other] ^ bits[k]).sum(axis=1).astype(np.int64)
                 differ = np.maximum(differ, np.abs(size[i] - size[here[other]]))
@@ -259,9 +306,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     nothing.  Ids should be unique: rows that repeat one belong together.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    cut = scheme(percent)
     signatures = _cut(
         docs.mapInArrow(
-            _signatures,
+            _signatures(cut.places),
             "doc_id long, n_shingles long, sum_a long, sum_b long, signature binary",
         )
     )
@@ -271,7 +319,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         .groupBy(*same)
         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     )
-    keys = classes.mapInArrow(_keys, "doc_id long, key long")
+    keys = classes.mapInArrow(_keys(cut), "doc_id long, key long")
     shared = (
         keys.groupBy("key")
         .agg(F.min("doc_id").alias("a"), F.count("*").alias("members"))
