@@ -39,8 +39,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A cut can fall within a character, whose other bytes then go too.
     """
-    left = remove_repeated_text(docs).where("n_removed < n_bytes OR n_bytes = 0")
-    text = F.replace(F.expr("try_validate_utf8(cast(kept AS string))"), F.lit("�"), F.lit(""))
+    left = remove_repeated_text(docs, whole_characters=True).where(
+        "octet_length(kept) > 0 OR n_bytes = 0"
+    )
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
     return docs.drop("text", "n_chars").join(
         left.select("doc_id", text.alias("text")), "doc_id"
     ).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)

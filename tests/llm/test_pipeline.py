@@ -36,3 +36,10 @@ def test_near_copies_from_80_percent(spark, small):
     copy = [*base[:-9], *(str(rng.random()) for _ in range(9))]  # 81 of 99 shingles
     docs = made_up(spark, " ".join(base), " ".join(copy))
     assert [r.doc_id for r in cp.keep_one_of_each(spark, docs, small).collect()] == [0]
+
+
+def test_cuts_within_characters(spark, small):
+    passage = "".join(random.Random(4).choices("abcdefgh ", k=150))
+    docs = made_up(spark, f"one é{passage}ñ two", f"three \ufffd è{passage}ó four", passage)
+    rows = {r.doc_id: r.text for r in cp.remove_repeats(spark, docs, small).collect()}
+    assert rows == {0: f"one é{passage}ñ two", 1: "three \ufffd è four"}

@@ -303,7 +303,16 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     )
 
 
-def _remaining(keep_text: bool):
+def _whole_characters(data: np.ndarray, begins: int, ends: int) -> tuple[int, int]:
+    """The span `begins, ends` widened to the characters that it cuts."""
+    inside = lambda at: 0 < at < len(data) and data[at] & 0xC0 == 0x80
+    for _ in range(3):
+        begins -= inside(begins)
+        ends += inside(ends)
+    return begins, ends
+
+
+def _remaining(keep_text: bool, whole_characters: bool):
     def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = batch["spans"].to_pylist()
@@ -320,7 +329,12 @@ def _remaining(keep_text: bool):
                     edges = [0, *(e for s in merged for e in s), len(data)]
                     rest = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2]))
                     row = [len(data), len(data) - len(rest), len(merged)]
-                    out.append([*row, hashlib.sha256(rest).hexdigest(), rest if keep_text else None])
+                    row.append(hashlib.sha256(rest).hexdigest())
+                    if whole_characters and merged:
+                        wide = (_whole_characters(data, *s) for s in merged)
+                        edges = [0, *(e for s in wide for e in s), len(data)]
+                        rest = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2]))
+                    out.append([*row, rest if keep_text else None])
                 columns = [pa.array(c) for c in zip(*out)]
                 columns[4] = columns[4].cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
@@ -331,11 +345,15 @@ def _remaining(keep_text: bool):
     return remaining
 
 
-def remove_repeated_text(docs: DataFrame, keep_text: bool = True) -> DataFrame:
+def remove_repeated_text(
+    docs: DataFrame, keep_text: bool = True, whole_characters: bool = False
+) -> DataFrame:
     """Every row of `doc_id, text` without the passages that stand earlier.
 
     Returns `doc_id, n_bytes, n_removed, n_spans, kept_sha256` and, with `keep_text`,
-    the remaining bytes as `kept`.  Earlier is a smaller `doc_id` or, in one document,
+    the remaining bytes as `kept`.  A passage can begin or end within a character; with
+    `whole_characters`, `kept` is without the other bytes of that character too, which
+    the counts and the digest leave out of account.  Earlier is a smaller `doc_id` or, in one document,
     an earlier start.  What repeats is judged on the texts as they are, not on what is
     left.  Null texts are empty.  Ids must be unique and not null.
     """
@@ -353,6 +371,6 @@ def remove_repeated_text(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         .agg(F.collect_list(F.struct("begins", "ends")).alias("spans"))
     )
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _remaining(keep_text),
+        _remaining(keep_text, whole_characters),
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
     )
