@@ -37,3 +37,16 @@ def test_best_stretch_equals_all_stretches():
         start, end = mt.best_stretch(list(scores))
         best = max(sum(scores[a:b]) for a in range(7) for b in range(a, 7))
         assert sum(scores[start:end]) == best
+
+
+def test_asides_around_the_article():
+    weights = {"p": 2.0, "aside": -5.0}
+    text = "<p>Menu words</p>"
+    for page in (
+        "<body class='has-sidebar'><article><p>The story</p></article></body>",
+        f"<form><nav>{text}</nav><article><p>The story</p></article></form>",
+        f"<div class='header-share'><main><p>The story</p></main><div class='share'>{text}</div></div>",
+        f"<main><p>The story</p></main><div class='related'><article>{text}</article></div>",
+        f"<article><p>The story</p><div class='comments'><article>{text}</article></div></article>",
+    ):
+        assert mt.main_text(page, weights) == "The story"

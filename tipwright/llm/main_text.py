@@ -55,6 +55,8 @@ ASIDE_NAMES = re.compile(
     re.I,
 )
 ARTICLE = {"article", "main"}
+#: Elements around the whole page, which are never beside the article.
+PAGE = {"html", "body"}
 #: Elements that a new block of the same kind closes.
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -67,30 +69,38 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, int]]:
     markup puts it inside an article, and the number of tags since the last block.
 
     The kind is `aside` anywhere below a menu, footer, advert and the like, else
-    the innermost block element.
+    the innermost block element.  An element around the page's article is no aside,
+    whatever its name: that is one with `<main>` inside or, on pages where all articles
+    stand in asides and none has `<main>`, one with `<article>` inside.
     """
     html = html or ""
     opened: list[tuple[str, bool]] = []  # name, whether it begins an aside
-    asides = articles = tags = at = 0
+    asides = [0]  # the open asides, by their place in `around`; 0 is the page
+    around: list[tuple[int, set[str]]] = [(0, set())]  # the aside around each, ARTICLE within
+    articles = tags = at = 0
+    mains = free = False  # whether there is a `<main>`, and an article outside asides
     words: list[str] = []
+    out: list[tuple[str, str, bool, int, int]] = []
 
     def close(name: str) -> None:
-        nonlocal asides, articles
+        nonlocal articles
         if any(n == name for n, _ in opened):
             while True:
                 n, aside = opened.pop()
-                asides -= aside
+                if aside:
+                    asides.pop()
                 articles -= n in ARTICLE
                 if n == name:
                     break
 
-    def block() -> tuple[str, str, bool, int] | None:
+    def block() -> bool:
         text = SPACE.sub(" ", unescape("".join(words))).strip()
         words.clear()
         if not text:
-            return None
+            return False
         kind = next((n for n, _ in reversed(opened) if n not in INLINE), "body")
-        return text, "aside" if asides else kind, articles > 0, tags
+        out.append((text, kind, articles > 0, tags, asides[-1]))
+        return True
 
     while at <= len(html):
         mark = MARKUP.search(html, at)
@@ -102,8 +112,7 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, int]]:
         if not name:
             continue
         if name not in INLINE:
-            if found := block():
-                yield found
+            if block():
                 tags = 0
         elif name == "br":
             words.append(" ")
@@ -120,12 +129,27 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, int]]:
                 if inner == name:
                     close(name)
             names = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(mark[3]))
-            aside = name in ASIDE or (name not in ARTICLE and bool(ASIDE_NAMES.search(names)))
+            aside = name in ASIDE or (
+                name not in ARTICLE | PAGE and bool(ASIDE_NAMES.search(names))
+            )
+            if name in ARTICLE:
+                articles += 1
+                mains |= name == "main"
+                around[asides[-1]][1].add(name)
+                free |= len(asides) == 1
             opened.append((name, aside))
-            asides += aside
-            articles += name in ARTICLE
-    if found := block():
-        yield found
+            if aside:
+                around.append((asides[-1], set()))
+                asides.append(len(around) - 1)
+    block()
+    for outer, holds in reversed(around):
+        around[outer][1].update(holds)
+    wanted = "main" if mains else None if free else "article"
+    beside = [False]
+    for outer, holds in around[1:]:
+        beside.append(beside[outer] or wanted not in holds)
+    for text, kind, inside, tags, aside in out:
+        yield text, "aside" if beside[aside] else kind, inside, tags
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
