@@ -50,3 +50,12 @@ def test_asides_around_the_article():
         f"<article><p>The story</p><div class='comments'><article>{text}</article></div></article>",
     ):
         assert mt.main_text(page, weights) == "The story"
+
+
+def test_long_advert_within_the_article():
+    page = (
+        "<article><p>A short start</p><div class='ad'><p>" + "buy this " * 200 + "</p></div>"
+        "<p>and a longer rest of the story</p></article>"
+    )
+    text = mt.main_text(page, {"p": 2.0, "aside": -10.0})
+    assert text == "A short start\nand a longer rest of the story"

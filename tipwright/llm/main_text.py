@@ -207,11 +207,16 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
-    """The article of one page, its blocks joined by line feeds."""
+    """The article of one page, its blocks joined by line feeds.
+
+    An aside within the article is left out, but costs nothing, so that the text on
+    both sides of it stays together.
+    """
     found = list(blocks(html))
     scores = [
-        weights.get(kind, 1.0) * (text.count(" ") + 1) + TAG_WEIGHT * tags
-        for text, kind, _, tags in found
+        0.0 if inside and kind == "aside"
+        else weights.get(kind, 1.0) * (text.count(" ") + 1) + TAG_WEIGHT * tags
+        for text, kind, inside, tags in found
     ]
     start, end = best_stretch(scores)
     return "\n".join(text for text, kind, _, _ in found[start:end] if kind != "aside")
