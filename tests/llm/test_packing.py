@@ -60,6 +60,17 @@ def test_neighbours_share_words(spark):
     assert np.mean([a == b for a, b in zip(order, order[1:])]) > 0.8  # by chance: 0.25
 
 
+def test_neighbours_from_all_parts_of_the_table(spark):
+    topics = [[f"{t}{i}word" for i in range(30)] for t in "abcdefgh"]
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices(topics[i // 8 % 8], k=20))) for i in range(640)]
+    df = spark.createDataFrame([(*r, 0) for r in rows], SCHEMA).repartition(64, "doc_id")
+    pieces = packing.pack_documents(df, default_tokenizer(), window=512).collect()
+    check(rows, pieces, 512)
+    order = [p.doc_id // 8 % 8 for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))]
+    assert np.mean([a == b for a, b in zip(order, order[1:])]) > 0.8  # by chance: 0.125
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(df, default_tokenizer()).count() == 0

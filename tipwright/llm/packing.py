@@ -1,6 +1,7 @@
 """Token sequences of one length, filled with documents that share rare words.
 
-Each shard of documents has its own inverted index.  A window begins with the next
+Token ids are counted over all documents first, and documents that share rare ones are
+brought together.  Each shard of them has its own inverted index.  A window begins with the next
 unused document; the best unused matches by BM25 follow until the window is full.
 The document that does not fit is cut, and its rest begins the next window, so only
 the last window of a task is not full.
@@ -19,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipwright.llm.tokens import encoder
+from tipwright.session import work_folder
 
 WINDOW = 2048
 #: A shard's documents: as many as come until it holds this many token ids.
 SHARD_TOKENS = 4_000_000
-#: The rarest token ids of a document that ask for its neighbours, and that the
-#: index holds.
-QUERY_TERMS, INDEX_TERMS = 12, 48
+#: Documents with one first topic that are sent to the same task, about.
+TOPIC_DOCS = 4096
 #: BM25's saturation of counts and its weight of lengths.
 K1, B = 1.2, 0.75
 
@@ -35,39 +36,107 @@ PIECES = (
 )
 
 
+def _packed(ids: np.ndarray) -> bytes:
+    """Ids as bytes, all lower halves before the upper ones, which compress to nothing
+    in vocabularies of up to 65,536 tokens."""
+    return ids.view(np.uint16).reshape(-1, 2).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint16).reshape(2, -1).T).view(np.uint32)[:, 0]
+
+
+def _tokens(tokenizer: str, end_id: int):
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of = encoder(tokenizer)
+        for batch in batches:
+            out = []
+            for text in batch["text"]:
+                ids = ids_of(text.as_py())
+                ids.append(end_id)
+                out.append(_packed(np.frombuffer(ids, np.uint32)))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(out, pa.binary())], ["doc_id", "ids"]
+            )
+
+    return tokens
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's documents each token id stands."""
+    seen = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        for data in batch["ids"]:
+            terms = np.unique(_unpacked(data.as_py()))
+            if terms[-1] >= len(seen):
+                seen = np.pad(seen, (0, int(terms[-1]) + 1 - len(seen)))
+            seen[terms] += 1
+    terms = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(seen[terms])], ["term", "documents"])
+
+
+def _document_counts(tokens: DataFrame) -> np.ndarray:
+    """In how many documents each token id stands; as long as the vocabulary."""
+    counts = (
+        tokens.mapInArrow(_count_terms, "term long, documents long")
+        .groupBy("term").agg(F.sum("documents").alias("documents")).collect()
+    )
+    out = np.zeros(1 + max((r.term for r in counts), default=0), np.int64)
+    for r in counts:
+        out[r.term] = r.documents
+    return out
+
+
+def _idf(found_in: np.ndarray) -> np.ndarray:
+    n = found_in.max()  # every document holds the end id
+    return np.log1p((n - found_in + 0.5) / (found_in + 0.5)).astype(np.float32)
+
+
+def _topics(found_in: np.ndarray):
+    """Adds two token ids to each document, by which documents that share rare ones
+    meet: the first two in an order of all ids that is random, but has rare ids early.
+    Ids that no other document holds come last."""
+    draws = np.random.default_rng(5).exponential(size=len(found_in)) / _idf(found_in) ** 2
+    draws[found_in < 2] = np.inf
+    rank = np.empty(len(draws), np.int64)
+    rank[np.argsort(draws, kind="stable")] = np.arange(len(draws))
+
+    def topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        back = np.argsort(rank)
+        for batch in batches:
+            first, second = [], []
+            for data in batch["ids"]:
+                places = rank[_unpacked(data.as_py())]
+                low = places.min()
+                first.append(low)
+                second.append(places.min(where=places > low, initial=len(rank)))
+            holders = found_in[back[np.array(first, np.int64)]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["ids"], pa.array(first, pa.int64()),
+                 pa.array(second, pa.int64()), pa.array(holders)],
+                ["doc_id", "ids", "first", "second", "holders"],
+            )
+
+    return topics
+
+
 class Index:
     """Inverted index of one shard: for each token id the documents that hold it,
     with their BM25 weights."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], idf: np.ndarray):
         n = len(docs)
         lengths = np.array([len(d) for d in docs])
+        norms = K1 * (1 - B + B * lengths / lengths.mean())
         counted = [np.unique(d, return_counts=True) for d in docs]
-        size = 1 + max(int(d.max(initial=0)) for d in docs)
-        found_in = np.zeros(size, np.int64)
-        for terms, _ in counted:
-            found_in[terms] += 1
-        self.idf = np.log1p((n - found_in + 0.5) / (found_in + 0.5)).astype(np.float32)
-        # The rarest terms that another document holds too.
-        worth = np.where(found_in > 1, self.idf, 0)
-        rows, places, weights = [], [], []
-        self.queries: list[np.ndarray] = []
-        for i, (terms, counts) in enumerate(counted):
-            value = worth[terms]
-            if len(terms) > INDEX_TERMS:
-                top = np.argpartition(-value, INDEX_TERMS)[:INDEX_TERMS]
-                terms, counts, value = terms[top], counts[top], value[top]
-            order = np.argsort(-value, kind="stable")[:QUERY_TERMS]
-            self.queries.append(terms[order[value[order] > 0]])
-            norm = K1 * (1 - B + B * lengths[i] / max(1.0, lengths.mean()))
-            rows.append(terms)
-            places.append(np.full(len(terms), i, np.int32))
-            weights.append(self.idf[terms] * counts * (K1 + 1) / (counts + norm))
-        terms = np.concatenate(rows)
+        self.queries = [terms for terms, _ in counted]
+        terms = np.concatenate(self.queries)
         order = np.argsort(terms, kind="stable")
-        self.places = np.concatenate(places)[order]
-        self.weights = np.concatenate(weights)[order]
-        self.first = np.searchsorted(terms[order], np.arange(size + 1))
+        self.places = np.repeat(np.arange(n), [len(q) for q in self.queries])[order]
+        self.weights = np.concatenate(
+            [idf[t] * c * (K1 + 1) / (c + norm) for (t, c), norm in zip(counted, norms)]
+        )[order]
+        self.first = np.searchsorted(terms[order], np.arange(len(idf) + 1))
         self.unused = np.ones(n, bool)
         self.next = 0
 
@@ -84,21 +153,18 @@ class Index:
     def neighbours(self, i: int) -> Iterator[int]:
         """Unused documents that share terms with document `i`, best first."""
         spans = [slice(self.first[t], self.first[t + 1]) for t in self.queries[i]]
-        if not spans:
-            return
         places = np.concatenate([self.places[s] for s in spans])
         weights = np.concatenate([self.weights[s] for s in spans])
-        keep = self.unused[places]
-        places, back = np.unique(places[keep], return_inverse=True)
-        scores = np.bincount(back, weights[keep], len(places))
-        for at in np.argsort(-scores, kind="stable"):
-            yield self.take(int(places[at]))
+        scores = np.bincount(places, weights, len(self.unused))
+        left = np.flatnonzero(self.unused & (scores > 0))
+        for at in left[np.argsort(-scores[left], kind="stable")]:
+            yield self.take(int(at))
 
 
-def _order(docs: list[np.ndarray], room: int, window: int) -> Iterator[int]:
+def _order(docs: list[np.ndarray], idf: np.ndarray, room: int, window: int) -> Iterator[int]:
     """All documents of a shard in the order in which they fill windows; `room` is
     what the window begun before still holds."""
-    index = Index(docs)
+    index = Index(docs, idf)
     while (seed := index.seed()) is not None:
         yield seed
         room -= len(docs[seed])
@@ -118,9 +184,8 @@ def _order(docs: list[np.ndarray], room: int, window: int) -> Iterator[int]:
             room = window - (-room) % window
 
 
-def _packer(tokenizer: str, end_id: int, window: int):
+def _packer(idf: np.ndarray, window: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer)
         # Numbers of tasks never meet: a task has fewer than 2 ** 40 windows.
         sequence = TaskContext.get().partitionId() << 40
         offset = 0
@@ -131,7 +196,7 @@ def _packer(tokenizer: str, end_id: int, window: int):
             nonlocal sequence, offset
             out = [array("q") for _ in range(7)]
             places = []
-            for i in _order(docs, window - offset, window):
+            for i in _order(docs, idf, window - offset, window):
                 ids, start = docs[i], 0
                 while start < len(ids):
                     piece = ids[start : start + window - offset]
@@ -152,11 +217,10 @@ def _packer(tokenizer: str, end_id: int, window: int):
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = ids_of(text.as_py())
-                ids.append(end_id)
+            for doc_id, data in zip(batch["doc_id"].to_pylist(), batch["ids"]):
+                ids = _unpacked(data.as_py())
                 doc_ids.append(doc_id)
-                docs.append(np.frombuffer(ids, np.uint32))
+                docs.append(ids)
                 held += len(ids)
                 if held >= SHARD_TOKENS:
                     yield shard()
@@ -178,6 +242,21 @@ def pack_documents(
     piece lies.  Each document ends with `end_id`; null and empty texts have that id
     alone.  Repeated rows are packed each on their own.
     """
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _packer(tokenizer, end_id, window), PIECES
+    spark = docs.sparkSession
+    folder = work_folder(spark, "packing")
+    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        _tokens(tokenizer, end_id), "doc_id long, ids binary"
+    ).write.option("compression", "zstd").parquet(folder)
+    tokens = spark.read.schema("doc_id long, ids binary").parquet(folder)
+    found_in = _document_counts(tokens)
+    # A topic of very many documents is spread over several tasks.
+    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("holders") / TOPIC_DOCS))
+    return (
+        tokens.mapInArrow(
+            _topics(found_in), "doc_id long, ids binary, first long, second long, holders long"
+        )
+        .repartition("first", salt)
+        .sortWithinPartitions("first", "second", "doc_id")
+        .select("doc_id", "ids")
+        .mapInArrow(_packer(_idf(found_in), window), PIECES)
     )
