@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tipwright.llm import token_files as tf
 from tipwright.llm import (
-    contamination, main_text, near_duplicates, packing, quality, repeated_text,
+    contamination, main_text, near_duplicates, packing, phrases, quality, repeated_text,
     vector_search, warc,
 )
 from tipwright.llm.tokens import default_tokenizer
@@ -94,3 +94,8 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document stands earlier in the corpus, and what is left."""
     docs = read_table(spark, root, "documents")
     return repeated_text.remove_repeated_text(docs, keep_text=False).drop("kept")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of every language whose words go together best."""
+    return phrases.collocations(read_table(spark, root, "documents"))
