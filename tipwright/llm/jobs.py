@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tipwright.llm import token_files as tf
 from tipwright.llm import (
-    contamination, main_text, near_duplicates, packing, phrases, quality, repeated_text,
-    vector_search, warc,
+    contamination, fill_in_middle, licenses, main_text, near_duplicates, packing, phrases,
+    quality, repeated_text, vector_search, warc,
 )
 from tipwright.llm.tokens import default_tokenizer
 from tipwright.session import work_folder
@@ -99,3 +99,15 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of every language whose words go together best."""
     return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and digests of the
+    result and of the source rebuilt from it."""
+    docs = read_table(spark, root, "documents")
+    return fill_in_middle.restored_digests(fill_in_middle.fill_in_middle(docs))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, root, "documents"))
