@@ -31,6 +31,29 @@ def test_round_trip(spark, scratch_dir, monkeypatch):
     assert b"".join(p.data for p in parts).decode() == long
 
 
+def test_repeated_rows_and_missing_ids(spark, scratch_dir):
+    long = "d" * 1500
+    rows = [(1, long), (1, long), (2, long), (2, long), (2, "other"), (None, long), (None, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, payload string").selectExpr(
+        "page_id", "'u' AS url", "payload", "1 AS digest"
+    )
+    archives = warc.write_archives(pages, f"{scratch_dir}/archives")
+    out = warc.record_payloads(warc.read_archives(archives, f"{scratch_dir}/archives"))
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in out.collect()]
+    expected = [(1, 1500, "revisit", 2)] * 2 + [(2, 1500, "response", None)] * 2
+    expected += [(2, 5, "response", None), (None, 1500, "response", None), (None, 1, "response", None)]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_a_task_for_each_archive(spark, scratch_dir):
+    pages = spark.range(60).selectExpr("id AS page_id", "'u' AS url", "'p' AS payload")
+    archives = warc.write_archives(pages.repartition(12), f"{scratch_dir}/archives")
+    chunks = warc.read_archives(archives, f"{scratch_dir}/archives")
+    files = archives.count()
+    assert files > 1 and chunks.rdd.getNumPartitions() == files
+    assert chunks.count() == 60
+
+
 def test_empty_table(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id long, url string, payload string")
     archives = warc.write_archives(pages, f"{scratch_dir}/archives")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: Payloads shorter than this are always stored.
 SHARED_BYTES = 1000
 CHUNK_BYTES = 1 << 20
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CHUNKS = (
@@ -33,13 +33,16 @@ CHUNKS = (
 )
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.UUID(int=page_id % 2**128)}>"
+def _record_id(page_id: int | None) -> str:
+    """The page's id as a UUID; without one, a random UUID, which is no page's id."""
+    number = uuid.uuid4() if page_id is None else uuid.UUID(int=page_id % 2**128)
+    return f"<urn:uuid:{number}>"
 
 
-def _page_id(record_id: str) -> int:
+def _page_id(record_id: str) -> int | None:
     n = uuid.UUID(record_id[len("<urn:uuid:") : -1]).int
-    return n - 2**128 if n >= 2**127 else n
+    n = n - 2**128 if n >= 2**127 else n
+    return n if -(2**63) <= n < 2**63 else None
 
 
 def mark_revisits(pages: DataFrame) -> DataFrame:
@@ -50,16 +53,18 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     Only ids and digests are grouped, so a payload that very many pages share is
     one row per task before the shuffle.
     """
-    small = pages.select(
-        "page_id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size")
-    ).where(F.col("size") >= SHARED_BYTES)
+    pages = pages.withColumns(
+        {"digest": F.sha2("payload", 256), "size": F.octet_length("payload")}
+    )
+    small = pages.select("page_id", "digest", "size").where(F.col("size") >= SHARED_BYTES)
     keepers = (
         small.groupBy("digest", "size")
         .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     revisits = small.join(keepers, ["digest", "size"]).where("page_id <> refers_to")
-    return pages.join(revisits.select("page_id", "refers_to"), "page_id", "left")
+    once = revisits.select("page_id", "digest", "refers_to").distinct()
+    return pages.join(once, ["page_id", "digest"], "left").drop("digest", "size")
 
 
 def _writer(folder: str, date: str):
@@ -84,6 +89,7 @@ def _write_record(out, date: str, page_id, url, payload, refers_to) -> None:
     body = memoryview(payload.as_buffer())
     target = quote(url.as_py() or "about:blank", safe="%/:=&?~#+!$,;'@()*[]")
     revisit = refers_to.is_valid
+    http = HTTP_HEAD.format(len(body)).encode()
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
@@ -92,14 +98,14 @@ def _write_record(out, date: str, page_id, url, payload, refers_to) -> None:
         f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha1:{hashlib.sha1(body).hexdigest()}",
         "Content-Type: application/http; msgtype=response",
-        f"Content-Length: {len(HTTP_HEAD) + (0 if revisit else len(body))}",
+        f"Content-Length: {len(http) + (0 if revisit else len(body))}",
     ]
     if revisit:
         head += [
             f"WARC-Refers-To: {_record_id(refers_to.as_py())}",
             f"WARC-Profile: {REVISIT_PROFILE}",
         ]
-    out.write("\r\n".join(head).encode() + b"\r\n\r\n" + HTTP_HEAD)
+    out.write("\r\n".join(head).encode() + b"\r\n\r\n" + http)
     if not revisit:
         for at in range(0, len(body), CHUNK_BYTES):
             out.write(body[at : at + CHUNK_BYTES])
@@ -111,7 +117,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     one for each task; returns their names as `file`, with the number of `records`.
 
     `folder` must be on storage that all executors share.  Null payloads are
-    empty, and a null url becomes `about:blank`.
+    empty, a null url becomes `about:blank`, and a null `page_id` comes back as null.
+    Repeated rows are stored each on their own.
     """
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
@@ -137,12 +144,22 @@ def _records(stream) -> Iterator[dict]:
         while (line := stream.readline()) not in (b"\r\n", b""):
             name, _, value = line.decode().partition(":")
             head[name.lower()] = value.strip()
-        left = int(head["content-length"])
+        left, size = int(head["content-length"]), 0
         while left and (line := stream.readline()):
             left -= len(line)
             if line == b"\r\n":
                 break
-        refers = head.get("warc-refers-to")
+            if line.lower().startswith(b"content-length:"):
+                size = int(line.partition(b":")[2])
+        if head["warc-type"] == "revisit":
+            yield {
+                "page_id": _page_id(head["warc-record-id"]), "record_type": "revisit",
+                "refers_to": _page_id(head["warc-refers-to"]), "chunk": 0, "data": b"",
+                "bytes_so_far": size, "last": True,
+                "sha1_so_far": head["warc-payload-digest"].removeprefix("sha1:"),
+            }
+            stream.read(left + 4)
+            continue
         digest, done, number = hashlib.sha1(), 0, 0
         while True:
             data = stream.read(min(left, CHUNK_BYTES))
@@ -153,7 +170,7 @@ def _records(stream) -> Iterator[dict]:
             digest.update(data)
             yield {
                 "page_id": _page_id(head["warc-record-id"]), "record_type": head["warc-type"],
-                "refers_to": _page_id(refers) if refers else None, "chunk": number, "data": data,
+                "refers_to": None, "chunk": number, "data": data,
                 "bytes_so_far": done, "sha1_so_far": digest.hexdigest(), "last": not left,
             }
             number += 1
@@ -166,7 +183,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """The payloads in the archives that `archives.file` names, as chunk rows:
     `page_id, record_type, refers_to, chunk, data, bytes_so_far, sha1_so_far, last`.
 
-    An empty payload has one empty chunk, and so has a revisit.
+    An empty payload has one empty chunk.  So has a revisit, with the size and digest
+    of the payload that it refers to.  Every archive is read by a task of its own.
     """
     schema = pa.schema([
         ("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
@@ -189,17 +207,14 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     if held:
                         yield pa.RecordBatch.from_pylist(held, schema)
 
-    return archives.select("file").repartition("file").mapInArrow(read, CHUNKS)
+    files = archives.select("file")
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(read, CHUNKS)
 
 
 def record_payloads(chunks: DataFrame) -> DataFrame:
     """`page_id, payload_bytes, payload_digest, record_type, refers_to` of every
     record, where a revisit has the size and digest of the payload it refers to."""
-    ends = chunks.where("last").select(
+    return chunks.where("last").select(
         "page_id", F.col("bytes_so_far").alias("payload_bytes"),
         F.col("sha1_so_far").alias("payload_digest"), "record_type", "refers_to",
     )
-    stored = ends.where("record_type = 'response'")
-    revisits = ends.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
-    full = stored.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    return stored.unionByName(revisits.join(full, "refers_to"))
