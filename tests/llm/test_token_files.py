@@ -14,15 +14,13 @@ from tipwright.llm.tokens import default_tokenizer, encoder
 
 TEXTS = [
     "The and attion, don't  stop\n\n now ", None, "", " ", "été 123456 \t x", "a" * 5000,
-    "<|endoftext|> is text", "　全角 ｔｅｘｔ 😀", "\n", "it's we'll WE'LL", "x \n ",
+    "<|endoftext|> first", "a <|endoftext|> b", "two  <|endoftext|><|endoftext|>\n", "<|endoftext", "　全角 ｔｅｘｔ 😀", "\n", "it's we'll WE'LL", "x \n ",
 ]
 
 
 @cache
 def library():
-    t = Tokenizer.from_file(default_tokenizer())
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(default_tokenizer())
 
 
 def plain_ids(text):

@@ -28,19 +28,25 @@ def _letter_bytes() -> dict[str, int]:
 
 
 class Encoder:
-    """Token ids without special tokens: their strings in a text are ordinary text."""
+    """Token ids of a text as the `tokenizers` library gives them.
+
+    Added tokens of the vocabulary, such as `<|endoftext|>`, are recognised where a
+    text holds them; none are put around it."""
 
     def __init__(self, path: str):
         import tiktoken
         from tokenizers import Tokenizer
 
         source = Tokenizer.from_file(path)
-        special = {t.content for t in source.get_added_tokens_decoder().values()}
+        added = {t.content: i for i, t in source.get_added_tokens_decoder().items()}
+        self._added = added
+        longest_first = sorted(added, key=len, reverse=True)
+        self._split = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")").split
         letters = _letter_bytes()
         ranks = {
             bytes(letters[c] for c in token): i
             for token, i in source.get_vocab().items()
-            if token not in special
+            if token not in added
         }
         self._encode, self._encode_single = (
             tiktoken.Encoding(
@@ -51,9 +57,16 @@ class Encoder:
 
     def __call__(self, text: str | None) -> array:
         """Ids of one text; a null has none."""
-        if not text:
-            return array("I")
-        return array("I", (self._encode if RUN.search(text) else self._encode_single)(text))
+        ids = array("I")
+        if text and any(token in text for token in self._added):
+            for i, part in enumerate(self._split(text)):
+                ids.extend([self._added[part]] if i % 2 else self._ordinary(part))
+        elif text:
+            ids.extend(self._ordinary(text))
+        return ids
+
+    def _ordinary(self, text: str) -> list[int]:
+        return (self._encode if RUN.search(text) else self._encode_single)(text)
 
 
 _encoders: dict[str, Encoder] = {}
