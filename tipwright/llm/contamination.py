@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipwright.llm.bytehash import signed, text_blocks, word_grams, words
+from tipwright.llm.workers import tidy
 
 #: Words of a seed.
 SEED_WORDS = 3
@@ -176,7 +177,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     grams = items.mapInArrow(_item_seeds, "item_id long, seed long, item_at int")
     hits = texts.mapInArrow(
-        _document_hits(_seed_filter(grams)), "doc_id long, seed long, doc_at int"
+        tidy(_document_hits(_seed_filter(grams))), "doc_id long, seed long, doc_at int"
     )
     lengths = items.select("item_id", F.size(F.split("text", r"\s+")).alias("item_words"))
     seeds = grams.join(lengths, "item_id").select("item_id", "seed", "item_at", "item_words")
@@ -200,11 +201,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         ).alias("regions")
     )
     passages = texts.join(regions, "doc_id").mapInArrow(
-        _passages, "doc_id long, item_id long, first_word int, passage binary"
+        tidy(_passages), "doc_id long, item_id long, first_word int, passage binary"
     )
     scored = passages.join(
         items.select("item_id", F.col("text").alias("item_text")), "item_id"
-    ).mapInArrow(_align, "doc_id long, item_id long, first_word int, score double")
+    ).mapInArrow(tidy(_align), "doc_id long, item_id long, first_word int, score double")
     best = F.max(F.struct("score", (-F.col("first_word")).alias("at")))
     return (
         scored.where(F.col("score") >= MIN_SCORE)

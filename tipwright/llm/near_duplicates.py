@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipwright.llm.bytehash import mix, signed, text_blocks, word_grams, words
+from tipwright.llm.workers import tidy
 from tipwright.operators.components import component_labels
 from tipwright.session import checkpoint_root
 
@@ -309,7 +310,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     cut = scheme(percent)
     signatures = _cut(
         docs.mapInArrow(
-            _signatures(cut.places),
+            tidy(_signatures(cut.places)),
             "doc_id long, n_shingles long, sum_a long, sum_b long, signature binary",
         )
     )
@@ -319,7 +320,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         .groupBy(*same)
         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     )
-    keys = classes.mapInArrow(_keys(cut), "doc_id long, key long")
+    keys = classes.mapInArrow(tidy(_keys(cut)), "doc_id long, key long")
     shared = (
         keys.groupBy("key")
         .agg(F.min("doc_id").alias("a"), F.count("*").alias("members"))
@@ -328,7 +329,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = _cut(keys.join(shared, "key").select("key", "doc_id", "a", "members"))
     candidates = members.select("doc_id").distinct()
     sets = _cut(docs.join(candidates, "doc_id", "left_semi").mapInArrow(
-        _shingles, "doc_id long, shingles array<long>, sketch binary"
+        tidy(_shingles), "doc_id long, shingles array<long>, sketch binary"
     ))
     stars = members.where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
     links = _cut(_linked(stars, sets, percent))

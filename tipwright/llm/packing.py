@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipwright.llm.tokens import encoder
+from tipwright.llm.workers import tidy
 from tipwright.session import work_folder
 
 WINDOW = 2048
@@ -78,7 +79,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _document_counts(tokens: DataFrame) -> np.ndarray:
     """In how many documents each token id stands; as long as the vocabulary."""
     counts = (
-        tokens.mapInArrow(_count_terms, "term long, documents long")
+        tokens.mapInArrow(tidy(_count_terms), "term long, documents long")
         .groupBy("term").agg(F.sum("documents").alias("documents")).collect()
     )
     out = np.zeros(1 + max((r.term for r in counts), default=0), np.int64)
@@ -245,7 +246,7 @@ def pack_documents(
     spark = docs.sparkSession
     folder = work_folder(spark, "packing")
     docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _tokens(tokenizer, end_id), "doc_id long, ids binary"
+        tidy(_tokens(tokenizer, end_id)), "doc_id long, ids binary"
     ).write.option("compression", "zstd").parquet(folder)
     tokens = spark.read.schema("doc_id long, ids binary").parquet(folder)
     found_in = _document_counts(tokens)
@@ -253,10 +254,10 @@ def pack_documents(
     salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("holders") / TOPIC_DOCS))
     return (
         tokens.mapInArrow(
-            _topics(found_in), "doc_id long, ids binary, first long, second long, holders long"
+            tidy(_topics(found_in)), "doc_id long, ids binary, first long, second long, holders long"
         )
         .repartition("first", salt)
         .sortWithinPartitions("first", "second", "doc_id")
         .select("doc_id", "ids")
-        .mapInArrow(_packer(_idf(found_in), window), PIECES)
+        .mapInArrow(tidy(_packer(_idf(found_in), window)), PIECES)
     )

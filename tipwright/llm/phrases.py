@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tipwright.llm.workers import tidy
 from tipwright.session import work_folder
 
 #: Most words of a phrase.
@@ -45,6 +46,11 @@ LOWER = bytes.maketrans(
     b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10,
 )
 
+#: Stripe entries that a task merges at once.
+TASK_ENTRIES = 1_000_000
+#: Groups in which phrases are ranked before they are ranked together.
+RANK_GROUPS = 64
+
 STRIPES = "lang string, prefix string, part int, next array<string>, counts array<int>"
 
 
@@ -132,11 +138,59 @@ def _count(texts: _Texts, lang: str, length: int, frequent: np.ndarray | None) -
     })
 
 
+def _add_up(tables: list[pa.Table]) -> pa.Table:
+    """Entries of equal stripes and words as one."""
+    keys = ["key", "lang", "prefix", "next"]
+    merged = pa.concat_tables(tables).group_by(keys).aggregate([("count", "sum")])
+    return merged.rename_columns([*keys, "count"])
+
+
+def _merge(least: int, totals: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Merges stripes that come ordered by `key`, and keeps their frequent entries.
+
+    The total of a stripe comes first, as an entry without a word."""
+
+    def kept(entries: pa.Table) -> Iterator[pa.RecordBatch]:
+        if totals:
+            names = ["lang", "prefix"]
+            total = entries.group_by(names).aggregate([("count", "sum")])
+            nothing = pa.nulls(len(total), pa.string())
+            yield from pa.table(
+                [total["lang"], total["prefix"], nothing, total["count_sum"]], [*names, "next", "count"]
+            ).to_batches(SLICE)
+        frequent = pc.and_(pc.greater_equal(entries["count"], least), pc.not_equal(entries["next"], ""))
+        yield from entries.filter(frequent).drop_columns(["key"]).to_batches(SLICE)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, limit = [], 0, TASK_ENTRIES
+        for batch in batches:
+            row = pc.list_parent_indices(batch["next"])
+            columns = {name: batch[name].take(row) for name in ("key", "lang", "prefix")}
+            columns["next"] = batch["next"].flatten()
+            columns["count"] = batch["counts"].flatten().cast(pa.int64())
+            held.append(pa.table(columns))
+            size += len(row)
+            if size >= limit:
+                merged = _add_up(held)
+                going_on = pc.equal(merged["key"], batch["key"][-1])
+                yield from kept(merged.filter(pc.invert(going_on)))
+                held = [merged.filter(going_on)]
+                size = len(held[0])
+                limit = max(TASK_ENTRIES, 2 * size)
+        if held:
+            yield from kept(_add_up(held))
+
+    return merge
+
+
 def _stripes(
-    texts: DataFrame, length: int, task_words: int, frequent: np.ndarray | None = None
+    texts: DataFrame, length: int, least: int, task_words: int, frequent: np.ndarray | None = None
 ) -> DataFrame:
-    """Merged stripes of all phrases of `length` words, by word: `lang, prefix,
-    part, next, count`.  An empty `next` counts phrases that end their piece."""
+    """Frequent entries of the stripes of all phrases of `length` words: `lang,
+    prefix, next, count`.
+
+    Stripes of single words also give their totals, one for each part, with a null
+    `next`.  They count the ends of pieces as well, as an empty word."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, _Texts] = defaultdict(_Texts)
@@ -160,13 +214,14 @@ def _stripes(
         for lang in list(held):
             yield from _count(held.pop(lang), lang, length, frequent).to_batches(SLICE)
 
-    cell = F.explode(F.arrays_zip("next", "counts")).alias("cell")
     return (
-        texts.mapInArrow(build, STRIPES)
-        .repartition("lang", "prefix", "part")
-        .select("lang", "prefix", "part", cell)
-        .groupBy("lang", "prefix", "part", F.col("cell.next").alias("next"))
-        .agg(F.sum("cell.counts").alias("count"))
+        texts.mapInArrow(tidy(build), STRIPES)
+        .select(F.xxhash64("lang", "prefix", "part").alias("key"), "lang", "prefix", "next", "counts")
+        .repartition("key")
+        .sortWithinPartitions("key")
+        .mapInArrow(
+            tidy(_merge(least, length == 1)), "lang string, prefix string, next string, count long"
+        )
     )
 
 
@@ -207,31 +262,24 @@ def count_phrases(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
         F.col("text").cast("string").cast("binary").alias("text"),
     )
-    # A stripe keeps its total and only the frequent words after its phrase.
-    frequent = F.when(
-        (F.col("next") != "") & (F.col("count") >= least), F.struct("next", "count")
-    )
-    _stripes(texts, 1, task_words).groupBy("lang", "prefix", "part").agg(
-        F.sum("count").alias("total"), F.collect_list(frequent).alias("after")
-    ).write.parquet(f"{folder}/1")
-    stripes = spark.read.parquet(f"{folder}/1")
-    counted = [
-        stripes.groupBy("lang", F.col("prefix").alias("phrase"))
-        .agg(F.lit(1).alias("words"), F.sum("total").alias("count"))
-    ]
-    longer = stripes.select("lang", "prefix", F.explode("after").alias("cell")).select(
-        "lang", F.concat_ws(" ", "prefix", "cell.next").alias("phrase"),
-        F.lit(2).alias("words"), F.col("cell.count").alias("count"),
-    )
-    counted.append(longer)
-    for length in range(2, LONGEST):
-        counts = _stripes(texts, length, task_words, _frequent_filter(longer))
-        counts.where(F.col("count") >= least).select(
+    filled = None
+    counted = []
+    for length in range(1, LONGEST):
+        path = f"{folder}/{length}"
+        _stripes(texts, length, least, task_words, filled).write.parquet(path)
+        stripes = spark.read.parquet(path)
+        if length == 1:
+            words = stripes.where(F.col("next").isNull()).groupBy("lang", "prefix")
+            counted.append(words.agg(F.sum("count").alias("count")).select(
+                "lang", F.col("prefix").alias("phrase"), F.lit(1).alias("words"), "count"
+            ))
+        longer = stripes.where(F.col("next").isNotNull()).select(
             "lang", F.concat_ws(" ", "prefix", "next").alias("phrase"),
             F.lit(length + 1).alias("words"), "count",
-        ).write.parquet(f"{folder}/{length}")
-        longer = spark.read.parquet(f"{folder}/{length}")
+        )
         counted.append(longer)
+        if length + 1 < LONGEST:
+            filled = _frequent_filter(longer)
     out = counted[0]
     for more in counted[1:]:
         out = out.unionByName(more)
@@ -296,10 +344,11 @@ def collocations(
         .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
         .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (
-        worst.withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= top)
-        .join(totals, "lang")
-        .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    group = F.pmod(F.xxhash64("phrase"), F.lit(RANK_GROUPS))
+    for rows in (Window.partitionBy("lang", group), Window.partitionBy("lang")):
+        worst = worst.withColumn("rank", F.row_number().over(rows.orderBy(*order)))
+        worst = worst.where(F.col("rank") <= top)
+    return worst.join(totals, "lang").select(
+        "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipwright.llm.bytehash import TextBlock, mix, text_blocks, words
+from tipwright.llm.workers import tidy
 
 #: Words share this many vectors by their hash; this bounds the model's size.
 WORD_SLOTS = 1 << 14
@@ -73,7 +74,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     """
     parts = (
         docs.select(F.col("text").cast("string"))
-        .mapInArrow(_neighbours, ", ".join(["slot int", *(f"{p} double" for p in PLACES)]))
+        .mapInArrow(tidy(_neighbours), ", ".join(["slot int", *(f"{p} double" for p in PLACES)]))
         .groupBy("slot")
         .agg(*[F.sum(p) for p in PLACES])
     )
@@ -116,7 +117,7 @@ def document_vectors(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
                 )
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        pool, "doc_id long, vector binary"
+        tidy(pool), "doc_id long, vector binary"
     )
 
 
@@ -239,4 +240,4 @@ def score_documents(docs: DataFrame, labels: DataFrame, label: str = "quality")
                 [batch["doc_id"], pa.array(scores)], ["doc_id", "score"]
             )
 
-    return vectors.mapInArrow(score, "doc_id long, score double")
+    return vectors.mapInArrow(tidy(score), "doc_id long, score double")

@@ -21,6 +21,7 @@ from tipwright.llm.bytehash import PrefixHash, TextBlock, mix, signed, text_bloc
 from tipwright.llm.suffixes import (
     common_extension, longest_shared, repeats_earlier, same_bytes,
 )
+from tipwright.llm.workers import tidy
 
 #: Bytes of a repeated string, and of its anchor.
 WIDTH, ANCHOR = 100, 36
@@ -264,7 +265,7 @@ def _whole_copies(texts: DataFrame) -> DataFrame:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """`doc_id, begins, ends` (bytes) of text that repeats earlier text; spans overlap."""
-    anchors = texts.mapInArrow(_anchor_keys, "doc_id long, key long, twice boolean")
+    anchors = texts.mapInArrow(tidy(_anchor_keys), "doc_id long, key long, twice boolean")
     repeated = (
         anchors.groupBy("key")
         .agg(F.count("*").alias("holders"), F.max("twice").alias("twice"))
@@ -277,7 +278,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("key", "blocks")).alias("anchors"))
     )
     copies = texts.join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
-        _copies, COPIES
+        tidy(_copies), COPIES
     )
     # Very common anchors are compared block by block, in every pair of blocks.
     side = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -299,7 +300,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return (
         paired.repartition(*order)
         .sortWithinPartitions(*order, "doc_id", "at")
-        .mapInArrow(_compare, "doc_id long, begins long, ends long")
+        .mapInArrow(tidy(_compare), "doc_id long, begins long, ends long")
     )
 
 
@@ -371,6 +372,6 @@ def remove_repeated_text(
         .agg(F.collect_list(F.struct("begins", "ends")).alias("spans"))
     )
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _remaining(keep_text, whole_characters),
+        tidy(_remaining(keep_text, whole_characters)),
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
     )
