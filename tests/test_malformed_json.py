@@ -18,6 +18,8 @@ KEY = "extracted/1.pdf.json/j/custom_output/0/result.json"
     (GOOD, True), (f"  {GOOD}\n", True), ("{}", True), ('{"inference_result": null}', True),
     (GOOD + " xyz", False), (GOOD + GOOD, False), (GOOD + "}", False), (f"{GOOD},{GOOD}", False),
     ("{'inference_result': {}}", False), ('{"inference_result": NaN}', False), (GOOD[:-1], False),
+    (GOOD + "]}", False), (GOOD + "]} junk", False), (GOOD + '],"items":[' + GOOD, False),
+    (GOOD + ',5],"items":[' + GOOD, False), (GOOD + "],[" + GOOD, False),
     ("", False), ("null", False), ("5", False), ('"text"', False), (f"[{GOOD}]", False),
 ])
 def test_results(spark, body, valid):
@@ -34,7 +36,7 @@ RECORD = '{"s3": {"bucket": {"name": "b"}, "object": {"key": "k"}}}'
 
 @pytest.mark.parametrize("envelope, records", [
     ('{"Records": [%s]}' % RECORD, 1), ('{"Records": [%s, %s]}' % (RECORD, RECORD), 2),
-    ('{"Records": [%s]} junk' % RECORD, 0), ('{"Records": [%s]' % RECORD, 0), ("[]", 0),
+    ('{"Records": [%s]} junk' % RECORD, 0), ('{"Records": [%s]}]} junk' % RECORD, 0), ('{"Records": [%s]' % RECORD, 0), ("[]", 0),
     ('{"source": "s", "detail-type": "t", "detail": {"bucket": {"name": "b"}}}', 1),
 ])
 def test_notifications(spark, envelope, records):

@@ -21,13 +21,18 @@ def one_json_object(text: str, schema: T.StructType) -> Column:
 
     The text stands inside an array, so further text after the object breaks the
     syntax or adds an element.  `items` has other than one non-NULL element unless
-    the text is one JSON object.
+    the text is one JSON object.  NULL if the text closes that array itself.
     """
     inner = T.StructType([f for f in schema.fields if f.name != schemas.CORRUPT_FIELD])
     around = T.StructType([
         T.StructField("items", T.ArrayType(inner)), T.StructField(schemas.CORRUPT_FIELD, T.StringType()),
     ])
-    return F.from_json(F.concat(F.lit('{"items":['), F.col(text), F.lit("]}")), around, STRICT)
+    parsed = F.from_json(F.concat(F.lit('{"items":['), F.col(text), F.lit("]}")), around, STRICT)
+    # No text holds its own digest.  So the digest comes second only if the text did
+    # not end its array and begin something else.
+    digest = F.md5(F.col(text).cast("binary"))
+    closed = F.concat(F.lit("[["), F.col(text), F.lit('],"'), digest, F.lit('"]'))
+    return F.when(F.get_json_object(closed, "$[1]") == digest, parsed)
 
 
 def is_one_object(parsed: Column) -> Column:

@@ -13,17 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipwright.functions.emails import canonical_email
 from tipwright.operators import routing
 from tipwright.operators.aggregates import distinct_list
 from tipwright.operators.components import components
 from tipwright.plans import results
 
 
-def _clean_email(col: str) -> F.Column:
-    e = F.lower(F.trim(F.col(col)))
-    return F.when(e != "", e)
-
-
 def identity_links(enriched: DataFrame) -> DataFrame:
     """`node, value`: each report with every identifier it names.  Values are
     tagged by kind so a number never meets an e-mail of the same text."""
@@ -32,7 +28,7 @@ def identity_links(enriched: DataFrame) -> DataFrame:
     )
     fields = enriched.select(
         F.col("report_id").alias("node"),
-        _clean_email("email").alias("email"),
+        canonical_email("email").alias("email"),
         F.col("imei").cast("string").alias("imei"),
     ).distinct()
     emails = fields.select("node", F.concat(F.lit("e:"), "email").alias("value"))
@@ -62,7 +58,7 @@ def describe_clusters(enriched: DataFrame, clusters: DataFrame) -> DataFrame:
     numbers = routing.route_carrier_numbers(enriched).select("report_id", "mobile_clean")
     per_report = enriched.select(
         "report_id",
-        _clean_email("email").alias("email"),
+        canonical_email("email").alias("email"),
         F.col("imei").cast("string").alias("imei"),
         F.col("ip_address"),
     )

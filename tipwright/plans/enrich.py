@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tipwright import config, schemas
 from tipwright.operators import entries, lookups
@@ -34,7 +35,12 @@ def enrich_with_attributes(
     """As `enrich`, with the address attributes already resolved (one row per
     address), so a stream can resolve them once and reuse them per batch."""
     parsed = entries.parse_ip_entries(entries.explode_ip_entries(current), cfg)
-    return lookups.enrich_with(parsed, attributes).select(*schemas.ENRICHED_COLUMNS, *extra)
+    rows = lookups.enrich_with(parsed, attributes)
+    # Entry and report fields are NULL already where they were empty.
+    maybe_empty = {
+        c: F.nullif(F.col(c), F.lit("")) for c in ["report_id", *lookups.ATTRIBUTE_COLUMNS]
+    }
+    return rows.withColumns(maybe_empty).select(*schemas.ENRICHED_COLUMNS, *extra)
 
 
 def enrich_results(

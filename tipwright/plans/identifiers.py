@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipwright.functions.emails import canonical_email
 from tipwright.operators import routing
 from tipwright.plans import results
 from tipwright.sources import legacy_csv
@@ -19,7 +20,7 @@ def identifier_links(rows: DataFrame) -> DataFrame:
     value = lambda kind, text: F.struct(F.lit(kind).alias("kind"), text.alias("value"))
     values = F.array(
         value("number", F.col("mobile_clean")),
-        value("email", F.lower(F.trim("email"))),
+        value("email", canonical_email("email")),
         value("imei", F.col("imei")),
         value("address", F.col("ip_address")),
         value("session", F.concat("ip_address", F.lit(" "), "timestamp_pkt")),

@@ -19,10 +19,14 @@ from tipwright.plans.enrich import enrich_results
 from tipwright.sources.results import result_rows
 
 
+def _report_id():
+    return F.nullif(report_id_from_key("source_key"), F.lit(""))
+
+
 def touched_reports(new_docs: DataFrame, cfg=config.DEFAULT) -> DataFrame:
     """Distinct `report_id` of the results in `new_docs`, NULL among them."""
     return result_rows(new_docs, cfg).select(
-        report_id_from_key("source_key").alias("report_id")
+        _report_id().alias("report_id")
     ).distinct()
 
 
@@ -38,7 +42,7 @@ def merge_results(
     ascend; the first merge is the initial load."""
     touched = touched_reports(new_docs, cfg)
     scope = all_docs.join(
-        touched, report_id_from_key("source_key").eqNullSafe(touched["report_id"]), "left_semi"
+        touched, _report_id().eqNullSafe(touched["report_id"]), "left_semi"
     )
     rows = enrich_results(scope, lookups, cfg).withColumn("is_row", F.lit(True))
     markers = touched.withColumn("is_row", F.lit(False))

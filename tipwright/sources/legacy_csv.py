@@ -15,8 +15,21 @@ from tipwright import config, schemas
 from tipwright.functions.keys import decode_file_path, report_folder_from_key
 from tipwright.operators.dedupe import keep_latest
 
-# Separators, and the private-use characters that stand for them inside quotes.
-SEPARATORS, HIDDEN = ",\r\n", "\ue000\ue001\ue002"
+# Inside quotes, separators are written as a private-use character and a letter.  So
+# is that character itself, first, so that values which hold it come back unchanged.
+HIDDEN = {"\ue000": "\ue000e", ",": "\ue000c", "\r": "\ue000r", "\n": "\ue000n"}
+
+
+def _hide(text):
+    for plain, code in HIDDEN.items():
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    return text
+
+
+def _show(text):
+    for plain, code in reversed(HIDDEN.items()):
+        text = F.replace(text, F.lit(code), F.lit(plain))
+    return text
 
 
 def _hide_quoted(text):
@@ -24,7 +37,7 @@ def _hide_quoted(text):
     piece between quotes is quoted; a doubled quote only adds an empty piece."""
     pieces = F.transform(
         F.split(text, '"'),
-        lambda s, i: F.when(i % 2 == 1, F.translate(s, SEPARATORS, HIDDEN)).otherwise(s),
+        lambda s, i: F.when(i % 2 == 1, _hide(s)).otherwise(s),
     )
     return F.array_join(pieces, '"')
 
@@ -81,7 +94,7 @@ def parse_csv_text(files: DataFrame) -> DataFrame:
 def _unquote(v):
     """A field's value: quotes stripped and doubled quotes undone; empty is NULL."""
     inner = F.replace(F.substring(v, F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"'))
-    inner = F.translate(inner, HIDDEN, SEPARATORS)
+    inner = _show(inner)
     return F.nullif(F.when(v.startswith('"'), inner).otherwise(v), F.lit(""))
 
 

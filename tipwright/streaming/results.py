@@ -118,6 +118,9 @@ def start_enrich_stream(
         try:
             log_rows, quarantined = enrich_current(current, attributes, cfg)
             batches.write_batch(log_rows, rows_log(out), batch_id)
+            batches.resolve_log(
+                spark, rows_log(out), ENRICHED_LOG, KEY, VERSION + [batches.BATCH_COLUMN], batch_id
+            )
             batches.write_batch(quarantined, quarantine_log(out), batch_id)
         finally:
             current.unpersist()

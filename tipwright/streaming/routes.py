@@ -79,6 +79,9 @@ def start_route_stream(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batches.write_batch(route_batch(batch, cfg), out, batch_id)
+        batches.resolve_log(
+            batch.sparkSession, out, ROUTE_LOG, KEY, VERSION + [SOURCE_BATCH], batch_id
+        )
 
     writer = enriched_log.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -88,7 +91,11 @@ def start_route_stream(
 def read_routes(spark: SparkSession, out: str, cfg: config.PipelineConfig = config.DEFAULT) -> DataFrame:
     """Routed rows of everything the stream has seen: both routes in one
     table, `route` naming the carrier folder or the ISP folder."""
-    log = batches.read_log(spark, out, ROUTE_LOG)
+    return routes_of(batches.read_log(spark, out, ROUTE_LOG), cfg)
+
+
+def routes_of(log: DataFrame, cfg: config.PipelineConfig = config.DEFAULT) -> DataFrame:
+    """Routed rows of the route log's current versions."""
     current = batches.latest_versions(log, KEY, VERSION + [SOURCE_BATCH])
     mobiles = routing.route_carrier_numbers(current, cfg)
     ips = routing.route_isp_addresses(current, cfg)
