@@ -10,7 +10,6 @@ from tipwright.functions.addresses import ipv4_number
 from tipwright.operators.dedupe import keep_latest
 
 OK_STATUS = 200
-ATTRIBUTE_COLUMNS = ["hosting_company", "asn_org", "hostname", "country", "region", "city"]
 
 
 def latest_lookups(lookups: DataFrame) -> DataFrame:
@@ -23,9 +22,10 @@ def latest_lookups(lookups: DataFrame) -> DataFrame:
 
 
 def address_attributes(dimension: DataFrame) -> DataFrame:
-    """The six enrichment columns keyed by address; the owner fills both
-    `hosting_company` and `asn_org`."""
-    return dimension.select(
+    """The six enrichment columns keyed by address, NULL where empty; the owner fills
+    both `hosting_company` and `asn_org`."""
+    filled = {c: F.nullif(F.col(c), F.lit("")) for c in ("org", "hostname", "country", "region", "city")}
+    return dimension.withColumns(filled).select(
         "ip_address",
         F.col("org").alias("hosting_company"),
         F.col("org").alias("asn_org"),

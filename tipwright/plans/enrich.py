@@ -36,11 +36,8 @@ def enrich_with_attributes(
     address), so a stream can resolve them once and reuse them per batch."""
     parsed = entries.parse_ip_entries(entries.explode_ip_entries(current), cfg)
     rows = lookups.enrich_with(parsed, attributes)
-    # Entry and report fields are NULL already where they were empty.
-    maybe_empty = {
-        c: F.nullif(F.col(c), F.lit("")) for c in ["report_id", *lookups.ATTRIBUTE_COLUMNS]
-    }
-    return rows.withColumns(maybe_empty).select(*schemas.ENRICHED_COLUMNS, *extra)
+    report_id = F.nullif(F.col("report_id"), F.lit(""))
+    return rows.withColumn("report_id", report_id).select(*schemas.ENRICHED_COLUMNS, *extra)
 
 
 def enrich_results(

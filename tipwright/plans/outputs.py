@@ -25,6 +25,7 @@ from tipwright.sinks import csv as csv_sink
 from tipwright.plans.upsert import merge_results, read_merged
 from tipwright.sources import legacy_csv, notifications
 from tipwright.sources import results as result_src
+from tipwright.sources.files import read_texts
 from tipwright.sources.tables import is_missing_path, read_table
 
 
@@ -62,7 +63,7 @@ def write_carrier_partitioned(spark: SparkSession, root: str) -> DataFrame:
 def scan_legacy_csv(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the earlier system's enriched CSV files, all as text."""
     parsed = legacy_csv.scan_legacy_table(read_table(spark, root, "legacy_enriched"))
-    return parsed.drop("file_key")
+    return parsed.drop("file_key", "has_entries")
 
 
 def legacy_routed(spark: SparkSession, root: str) -> DataFrame:
@@ -84,6 +85,36 @@ def route_legacy_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/_staging/run_id={run_id}").select(*schemas.ROUTED_COLUMNS)
 
 
+def route_announced_files(
+    records: DataFrame, files_root: str, out: str, run_id: str
+) -> DataFrame:
+    """Route the enriched CSV files that notification `records` announce.
+
+    The files lie at `<files_root>/<bucket>/<key>`, and only announced ones are
+    opened, each once; announcements without a file give nothing.  Every route with
+    rows is written under `out` and `run_id`, and the routed rows are returned as
+    written.
+    """
+    spark = records.sparkSession
+    announced = notifications.enriched_events(records).select("bucket", "object_key").distinct()
+    # Announcements are few bytes and files are many, so spread them by count.
+    tasks = spark.sparkContext.defaultParallelism * 4
+    path = F.concat_ws("/", "bucket", "object_key")
+    files = announced.repartition(tasks, "bucket", "object_key").withColumn("path", path)
+    texts = read_texts(files, files_root).select(
+        F.lit(None).cast("long").alias("file_id"), F.col("object_key").alias("source_key"),
+        F.col("text").alias("csv_text"),
+    )
+    rows = legacy_csv.legacy_enriched_rows(legacy_csv.parse_csv_text(texts))
+    route_outputs(rows, out, run_id)
+    try:
+        return spark.read.parquet(f"{out}/_staging/run_id={run_id}").select(*schemas.ROUTED_COLUMNS)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], csv_sink.text_schema(schemas.ROUTED_COLUMNS))
+
+
 def announced_results(spark: SparkSession, root: str) -> DataFrame:
     """Current results announced by a notification that matches the result rule."""
     docs = read_table(spark, root, "result_docs")

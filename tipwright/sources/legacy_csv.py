@@ -56,7 +56,8 @@ def parse_csv_text(files: DataFrame) -> DataFrame:
 
     Columns are matched to the header by name, so files with only the first
     8 columns give NULL for the other 12.  Empty values become NULL.  The
-    file's own key is kept as `file_key`.
+    file's own key is kept as `file_key`, and `has_entries` tells whether the file
+    has the columns of IP entries.
     """
     recs = files.select(
         "file_id", F.col("source_key").alias("file_key"),
@@ -87,6 +88,7 @@ def parse_csv_text(files: DataFrame) -> DataFrame:
 
     return out.select(
         "file_id", F.col("row_no").cast("int").alias("row_no"), "file_key",
+        F.array_contains("_header", "raw_ip_entry").alias("has_entries"),
         *[pick(c) for c in schemas.CSV_COLUMNS],
     )
 

@@ -8,6 +8,8 @@ flags documents that cannot be processed instead of failing the batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ def result_rows(docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT) ->
     return docs.where(keys.is_result_key("source_key", cfg.result_key_like))
 
 
-def parse_results(docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT) -> DataFrame:
+def parse_results(
+    docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT, extra: Sequence[str] = ()
+) -> DataFrame:
     """Parse each body with the declared result schema.
 
     Adds `is_object` (the body is one JSON object), `has_result`
@@ -36,6 +40,7 @@ def parse_results(docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT)
     list is present, not null and not an array), the six report fields
     verbatim with empty strings as NULL, and `ip_entries`, the IP list with
     every element as text (numbers as JSON text, nulls and `''` as NULL).
+    The `extra` columns of `docs` are carried along.
     """
     parsed = one_json_object("body", schemas.result_body_schema(cfg))
     j = F.get(F.col("_j.items"), 0)
@@ -48,7 +53,7 @@ def parse_results(docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT)
     out = docs.select(
         "doc_id", "source_bucket", "source_key", "written_at",
         keys.report_id_from_key("source_key").alias("report_id"),
-        parsed.alias("_j"), "body",
+        parsed.alias("_j"), "body", *extra,
     ).select(
         "doc_id", "source_bucket", "source_key", "written_at", "report_id",
         is_object.alias("is_object"),
@@ -56,6 +61,7 @@ def parse_results(docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT)
         (ir.isNotNull() & corrupt.isNotNull() & ip_list.isNull()).alias("list_not_array"),
         *[F.nullif(ir[k], F.lit("")).alias(c) for c, k in cfg.report_fields.items()],
         F.transform(ip_list, lambda e: F.nullif(e, F.lit(""))).alias("ip_entries"),
+        *extra,
     )
     ok = F.col("is_object")
     return out.select(
@@ -64,17 +70,20 @@ def parse_results(docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT)
         (ok & F.col("list_not_array")).alias("list_not_array"),
         *[F.when(ok, F.col(c)).alias(c) for c in schemas.REPORT_COLUMNS],
         F.when(ok, F.col("ip_entries")).alias("ip_entries"),
+        *extra,
     )
 
 
-def current_results(docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT) -> DataFrame:
+def current_results(
+    docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT, extra: Sequence[str] = ()
+) -> DataFrame:
     """Parsed current version of every result: keys outside the result rule are
     skipped and, per `(source_bucket, source_key)`, only the row with the
     latest `written_at`, then highest `doc_id`, counts.
 
     Bodies are parsed before the shuffle, so only the declared fields travel.
     """
-    parsed = parse_results(result_rows(docs, cfg), cfg)
+    parsed = parse_results(result_rows(docs, cfg), cfg, extra)
     return keep_latest(parsed, ["source_bucket", "source_key"], ["written_at", "doc_id"])
 
 
