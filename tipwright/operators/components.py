@@ -22,12 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipwright.session import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from tipwright.session import cut_lineage
 
 
 def _round(labels: DataFrame, edges: DataFrame) -> DataFrame:
@@ -57,16 +52,16 @@ def component_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Returns `node, label`.
     """
     ids = nodes.select("node").where(F.col("node").isNotNull()).distinct()
-    edges = _cut(
+    edges = cut_lineage(
         links.select("node", "value")
         .where(F.col("node").isNotNull() & F.col("value").isNotNull())
         .distinct()
         .join(ids, "node", "left_semi")
     )
-    labels = _cut(ids.select("node", F.col("node").alias("label")))
+    labels = cut_lineage(ids.select("node", F.col("node").alias("label")))
     changed = True
     while changed:
-        stepped = _cut(_round(labels, edges))
+        stepped = cut_lineage(_round(labels, edges))
         labels = stepped.select("node", "label")
         changed = bool(stepped.where("label <> old").head(1))
     return labels

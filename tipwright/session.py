@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
@@ -47,6 +47,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or current
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """`df` written to the checkpoint folder and read from there.
+
+    The shuffle files behind it are then of no use.  Spark removes them when the
+    driver's JVM collects the objects that own them, which can take half an hour, so
+    an iterative job would pile them up; asking for a collection frees them now.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    out = df.checkpoint(eager=True)
+    spark.sparkContext._jvm.System.gc()
+    return out
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/tipwright/{job}/{uuid.uuid4().hex}"
