@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tipwright.llm.bytehash import mix, signed, text_blocks, word_grams, words
 from tipwright.llm.workers import tidy
 from tipwright.operators.components import component_labels
-from tipwright.session import checkpoint_root
+from tipwright.session import cut_lineage
 
 SHINGLE_WORDS = 5
 #: Places of a signature at most; each gives a key.
@@ -171,11 +171,6 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs `a, b` whose sets share at least `percent` of their union."""
     left, right = (
@@ -275,7 +270,7 @@ def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("a", "members", "who")
         .agg(F.min("key").alias("key"))
     )
-    return _cut(rows.drop("a").join(mixed.select("key"), "key"))
+    return cut_lineage(rows.drop("a").join(mixed.select("key"), "key"))
 
 
 def _pairs(rows: DataFrame, facts: DataFrame, percent: int, spanning: bool) -> DataFrame:
@@ -308,7 +303,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     cut = scheme(percent)
-    signatures = _cut(
+    signatures = cut_lineage(
         docs.mapInArrow(
             tidy(_signatures(cut.places)),
             "doc_id long, n_shingles long, sum_a long, sum_b long, signature binary",
@@ -326,20 +321,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("doc_id").alias("a"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    members = _cut(keys.join(shared, "key").select("key", "doc_id", "a", "members"))
+    members = cut_lineage(keys.join(shared, "key").select("key", "doc_id", "a", "members"))
     candidates = members.select("doc_id").distinct()
-    sets = _cut(docs.join(candidates, "doc_id", "left_semi").mapInArrow(
+    sets = cut_lineage(docs.join(candidates, "doc_id", "left_semi").mapInArrow(
         tidy(_shingles), "doc_id long, shingles array<long>, sketch binary"
     ))
     stars = members.where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = _cut(_linked(stars, sets, percent))
+    links = cut_lineage(_linked(stars, sets, percent))
 
     facts = classes.select("doc_id", "n_shingles", "signature").join(
         sets.select("doc_id", "sketch"), "doc_id"
     )
     for spanning in (True, False):
         pairs = _pairs(_apart(members, links), facts, percent, spanning)
-        links = _cut(links.unionByName(_linked(pairs, sets, percent)))
+        links = cut_lineage(links.unionByName(_linked(pairs, sets, percent)))
     labels = _labels(links)
 
     of_class = classes.join(labels, "doc_id", "left").select(
