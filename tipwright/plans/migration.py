@@ -14,7 +14,7 @@ from tipwright.sources import legacy_csv
 from tipwright.sources.tables import read_table
 
 
-def legacy_rows(files: DataFrame, attributes: DataFrame) -> DataFrame:
+def complete_legacy_rows(files: DataFrame, attributes: DataFrame) -> DataFrame:
     """Rows of the earlier system's files shaped as enriched rows.
 
     A row with an address and none of the six lookup columns comes from a failed
@@ -59,6 +59,6 @@ def migrate_legacy_reports(spark: SparkSession, root: str) -> DataFrame:
     attributes = lookups.address_attributes(
         lookups.latest_lookups(read_table(spark, root, "ip_lookups"))
     )
-    old = legacy_rows(read_table(spark, root, "legacy_enriched"), attributes)
+    old = complete_legacy_rows(read_table(spark, root, "legacy_enriched"), attributes)
     migrate(result_jobs.enrich_results(spark, root), old, table)
     return spark.read.parquet(table).select("origin", *schemas.ENRICHED_COLUMNS)

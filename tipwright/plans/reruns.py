@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tipwright import config, schemas
 from tipwright.functions.documents import STRICT
 from tipwright.functions.keys import pdf_key_from_result_key
-from tipwright.sources.results import current_results
+from tipwright.sources import results as result_src
 from tipwright.sources.tables import read_table
 
 
@@ -39,7 +39,7 @@ def best_records(docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT) -
     counts least, and the latest run decides ties.  `ip_entries` lists the distinct
     entries of all runs, and `disputed_fields` names the fields on which they differ.
     """
-    rows = current_results(with_confidence(docs, cfg), cfg, extra=("confidence",)).where("is_object")
+    rows = result_src.current_results(with_confidence(docs, cfg), cfg, extra=("confidence",)).where("is_object")
     rows = rows.withColumn("pdf_key", pdf_key_from_result_key("source_key")).where(
         "pdf_key IS NOT NULL"
     )
