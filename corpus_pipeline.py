@@ -37,13 +37,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand earlier; those with nothing left go.
 
-    A cut can fall within a character, whose other bytes then go too.
+    A cut can fall within a character, whose other bytes then go too.  Rows without an
+    id go.  Ids should be unique: rows that repeat one count as copies of each other,
+    never add rows, and may all go.
     """
     left = remove_repeated_text(docs, whole_characters=True).where(
         "octet_length(kept) > 0 OR n_bytes = 0"
     )
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    return docs.drop("text", "n_chars").join(
+    return docs.drop("text", "n_chars").dropDuplicates(["doc_id"]).join(
         left.select("doc_id", text.alias("text")), "doc_id"
     ).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 

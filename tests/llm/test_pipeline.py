@@ -26,7 +26,7 @@ def test_each_stage_works_on_what_is_left(spark, small):
 
 def made_up(spark, *texts):
     """Rows of `documents` with texts that are made up for the test."""
-    rows = [(i, t, "en", "test", len(t)) for i, t in enumerate(texts)]
+    rows = [(i, t, "en", "test", len(t or "")) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
 
 
@@ -43,3 +43,19 @@ def test_cuts_within_characters(spark, small):
     docs = made_up(spark, f"one é{passage}ñ two", f"three \ufffd è{passage}ó four", passage)
     rows = {r.doc_id: r.text for r in cp.remove_repeats(spark, docs, small).collect()}
     assert rows == {0: f"one é{passage}ñ two", 1: "three \ufffd è four"}
+
+
+def test_odd_rows_pass_every_stage(spark, small):
+    """Equal, empty and missing values neither stop a stage nor add rows."""
+    long = " ".join(str(n) for n in range(1000, 1100))
+    texts = [long, "quite another text", "", None, "short", long, None]
+    docs = made_up(spark, *texts)
+    odd = spark.createDataFrame([(None, None, None, None, None)], docs.schema)
+    docs = docs.unionByName(docs.where("doc_id = 1")).unionByName(odd)
+    for _, stage in cp.STAGES[1:-1]:
+        rows = spark.createDataFrame(stage(spark, docs, small).collect(), docs.schema)
+        assert 0 < rows.count() <= docs.count()
+        assert {0, 1} <= {r.doc_id for r in rows.collect()}
+    assert cp.pack(spark, docs, small).count() >= docs.count()
+    for _, stage in cp.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), small).count() == 0
