@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 
+from tipwright.functions.emails import canonical_email
 from tipwright.operators.components import components
 from tipwright.plans import clusters, results
 
@@ -78,6 +79,6 @@ def test_cluster_identifiers_cover_every_cluster(spark, medium):
 
 
 def test_email_is_trimmed_and_lower_cased(spark):
-    df = spark.createDataFrame([("  A@X.org ",), ("",), (None,)], "email string")
-    got = [r[0] for r in df.select(clusters._clean_email("email")).collect()]
-    assert got == ["a@x.org", None, None]
+    df = spark.createDataFrame([("  A@X.org ",), ("\t\u00a0A@X.org\n",), (" \n",), ("",), (None,)], "email string")
+    got = [r[0] for r in df.select(canonical_email("email")).collect()]
+    assert got == ["a@x.org", "a@x.org", None, None, None]
