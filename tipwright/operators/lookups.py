@@ -44,41 +44,48 @@ def enrich_with(entries: DataFrame, attributes: DataFrame) -> DataFrame:
     return entries.join(attributes, "ip_address", "left")
 
 
-def range_buckets(blocks: DataFrame, bits: int = 16) -> DataFrame:
-    """Each block repeated once per `2^bits`-address bucket it overlaps, so a
-    range lookup becomes an equi-join on the bucket plus a range test."""
-    return blocks.select(
-        "*",
-        F.explode(
-            F.sequence(F.shiftright("ip_start", bits), F.shiftright("ip_end", bits))
-        ).alias("_bucket"),
-    )
+def range_prefixes(blocks: DataFrame) -> DataFrame:
+    """Adds `free_bits, prefix` to each block: the addresses whose number without its last
+    `free_bits` bits is `prefix` are in the block.
+
+    A network in CIDR form is one such prefix and so one row, whatever its size.  Any
+    other range from `ip_start` to `ip_end` is the sum of at most 62.
+    """
+    def ends(bits):
+        # The first whole prefix in the range and the first one after it.
+        size = F.pow(F.lit(2), bits).cast("bigint")
+        first = F.floor((F.col("ip_start") + size - 1) / size).cast("bigint")
+        after = F.floor((F.col("ip_end") + 1) / size).cast("bigint")
+        # One that starts or ends a pair belongs to no wider prefix in the range.
+        part = lambda prefix: F.struct(bits.alias("free_bits"), prefix.alias("prefix"))
+        return F.array(
+            F.when((first < after) & (first % 2 == 1), part(first)),
+            F.when((first < after) & (after % 2 == 1), part(after - 1)),
+        )
 
+    parts = F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(32)), ends)))
+    return blocks.select("*", F.inline(parts))
 
-def lookup_ranges(
-    addresses: DataFrame, blocks: DataFrame, bits: int = 16, expanded: bool = False
-) -> DataFrame:
+
+def lookup_ranges(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
     """Narrowest containing block of every distinct address.
 
     `addresses` holds an `ip_address` column.  Addresses with an octet above
     255 get no number and no block.  Among containing blocks the smallest
-    `ip_end - ip_start` wins, ties to the lower `block_id`.  Pass
-    `expanded=True` when `blocks` already went through `range_buckets`.
-    The join is an equi-join on the bucket, never a nested loop.
+    `ip_end - ip_start` wins, ties to the lower `block_id`.
+
+    Each address is looked up once per prefix length that the blocks have, at most 33,
+    so it meets only blocks that contain it.
     """
-    nums = addresses.select(
-        "ip_address", ipv4_number("ip_address").alias("ip_number")
-    ).withColumn("_bucket", F.shiftright("ip_number", bits))
-    if not expanded:
-        blocks = range_buckets(
-            blocks.select("block_id", "ip_start", "ip_end", "org", "country", "region", "city"),
-            bits,
-        )
-    expanded_blocks = blocks
-    hits = nums.join(expanded_blocks, "_bucket", "inner").where(
-        F.col("ip_number").between(F.col("ip_start"), F.col("ip_end"))
+    nums = addresses.select("ip_address", ipv4_number("ip_address").alias("ip_number"))
+    prefixes = range_prefixes(
+        blocks.select("block_id", "ip_start", "ip_end", "org", "country", "region", "city")
     )
-    best = hits.groupBy("ip_address").agg(
+    lengths = prefixes.agg(F.collect_set("free_bits")).scalar()
+    asked = nums.where("ip_number IS NOT NULL").select(
+        "ip_address", "ip_number", F.explode(lengths).alias("free_bits")
+    ).withColumn("prefix", F.expr("shiftright(ip_number, free_bits)"))
+    best = asked.join(prefixes, ["free_bits", "prefix"]).groupBy("ip_address").agg(
         F.min(
             F.struct(
                 (F.col("ip_end") - F.col("ip_start")).alias("width"),
@@ -86,7 +93,7 @@ def lookup_ranges(
             )
         ).alias("b")
     )
-    return nums.drop("_bucket").join(best, "ip_address", "left").select(
+    return nums.join(best, "ip_address", "left").select(
         "ip_address", "ip_number",
         F.col("b.block_id").alias("block_id"),
         F.col("b.org").alias("hosting_company"),

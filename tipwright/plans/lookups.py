@@ -35,18 +35,11 @@ def latest_ip_lookup(spark: SparkSession, root: str) -> DataFrame:
     return ops.latest_lookups(_lookups(spark, root))
 
 
-def _blocks(spark: SparkSession, root: str) -> DataFrame:
-    blocks = read_table(spark, root, "ip_blocks")
-    return ops.range_buckets(
-        blocks.select("block_id", "ip_start", "ip_end", "org", "country", "region", "city")
-    )
-
-
 def enrich_by_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Narrowest owned block of every distinct valid parsed address."""
     addrs = results.parse_ip_entries(spark, root).select("ip_address")
     addrs = ops.distinct_addresses(addrs)
-    return ops.lookup_ranges(addrs, _blocks(spark, root), expanded=True).where(
+    return ops.lookup_ranges(addrs, read_table(spark, root, "ip_blocks")).where(
         F.col("ip_number").isNotNull()
     )
 
@@ -180,7 +173,7 @@ def enrich_with_range_fallback(spark: SparkSession, root: str) -> DataFrame:
     )
     unanswered = ops.distinct_addresses(rows).join(answered.select("ip_address"), "ip_address", "left_anti")
     ranged = (
-        ops.lookup_ranges(unanswered, _blocks(spark, root), expanded=True)
+        ops.lookup_ranges(unanswered, read_table(spark, root, "ip_blocks"))
         .where(F.col("block_id").isNotNull())
         .select(
             "ip_address", "hosting_company", F.col("hosting_company").alias("asn_org"),
