@@ -37,7 +37,8 @@ def result_document_keys(docs: DataFrame, prefix: str = config.EXTRACTED_PREFIX)
 
     A result belongs to document `K` when its key starts with
     `extracted/K.json/`.  Each `.json/` in the key gives one candidate `K`,
-    so the prefix relation becomes an equi-join instead of a range scan.
+    so the prefix relation becomes an equi-join instead of a range scan.  The other
+    columns of `docs` are carried along.
     """
     lead = prefix + "/"
     rest = F.substring(F.col("source_key"), len(lead) + 1, 1 << 30)
@@ -47,15 +48,14 @@ def result_document_keys(docs: DataFrame, prefix: str = config.EXTRACTED_PREFIX)
         lambda i: F.array_join(F.slice(parts, 1, i), ".json/"),
     )
     with_parts = docs.where(F.col("source_key").startswith(lead) & (F.size(parts) > 1))
-    return with_parts.select(
-        "source_bucket", "source_key", "written_at", F.explode(candidates).alias("object_key")
-    )
+    return with_parts.select("*", F.explode(candidates).alias("object_key"))
 
 
 def pdf_to_result_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per document with a result: result count, first result time and delay."""
     docs = documents(spark, root)
-    res = result_document_keys(read_table(spark, root, "result_docs"))
+    stored = read_table(spark, root, "result_docs").select("source_key", "written_at")
+    res = result_document_keys(stored)
     per = res.groupBy("object_key").agg(
         F.count_distinct("source_key").alias("results"),
         F.min("written_at").alias("first_result_at"),

@@ -13,9 +13,13 @@ from tipwright.sources import results as result_src
 from tipwright.sources.tables import read_table
 
 
+def _confidence_keys(cfg: config.PipelineConfig) -> dict[str, str]:
+    return {**cfg.report_fields, "ip_entries": cfg.ip_list_field}
+
+
 def _confidence_schema(cfg: config.PipelineConfig) -> T.StructType:
     sure = T.StructType([T.StructField("confidence", T.DoubleType())])
-    fields = T.StructType([T.StructField(k, sure) for k in cfg.report_fields.values()])
+    fields = T.StructType([T.StructField(k, sure) for k in _confidence_keys(cfg).values()])
     return T.StructType([
         T.StructField("explainability_info", T.ArrayType(fields)),
         T.StructField(schemas.CORRUPT_FIELD, T.StringType()),
@@ -23,12 +27,12 @@ def _confidence_schema(cfg: config.PipelineConfig) -> T.StructType:
 
 
 def with_confidence(docs: DataFrame, cfg: config.PipelineConfig = config.DEFAULT) -> DataFrame:
-    """Adds `confidence`: for each report column the number that the extraction gave
-    for it in the body, or NULL."""
+    """Adds `confidence`: for each report column and for `ip_entries` the number that the
+    extraction gave for it in the body, or NULL."""
     read = F.from_json("body", _confidence_schema(cfg), STRICT)
     first = F.get(read["explainability_info"], 0)
     return docs.withColumn("confidence", F.struct(
-        *[first[k]["confidence"].alias(c) for c, k in cfg.report_fields.items()]
+        *[first[k]["confidence"].alias(c) for c, k in _confidence_keys(cfg).items()]
     ))
 
 
