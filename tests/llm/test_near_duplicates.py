@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from tipwright.llm import near_duplicates as nd
 
 
@@ -65,12 +68,10 @@ def test_blocks_of_a_common_key(spark, monkeypatch):
 
 
 def test_keys_follow_the_threshold(spark):
-    assert nd.scheme(85) == (7, 6, 17)
-    for percent in (50, 70, 80, 90, 100):
+    for percent in (50, 70, 80, 85, 90, 100):
         cut = nd.scheme(percent)
         assert cut.places <= nd.MAX_PLACES
-        differs = (1 - percent / 100) * 255 / 256
-        assert (1 - nd._at_most(1, cut.chunk_bytes, differs)) ** cut.chunks <= nd.MISSED_KEYS
+        assert nd._more_than(cut.max_distance, cut.places, 1 - percent / 100) <= nd.MISSED
     rng = random.Random(12)
     rows = []
     for i in range(150):
@@ -80,6 +81,27 @@ def test_keys_follow_the_threshold(spark):
     assert found(spark, rows, percent=80) == brute(rows, 80)
 
 
+def test_all_signatures_within_the_distance_share_a_key():
+    rng = np.random.default_rng(3)
+    for percent in (80, 85):
+        cut = nd.scheme(percent)
+        first = rng.integers(0, 2**16, (500, cut.places)).astype(np.uint16)
+        second = first.copy()
+        for row in second:
+            # Two places of every chunk but one: the hardest case.
+            spread = [c * cut.chunk_places + p for c in range(cut.chunks)
+                      for p in rng.permutation(cut.chunk_places)[:2]]
+            row[rng.permutation(spread)[: cut.max_distance]] += 1
+        keys = []
+        for side in (first, second):
+            batch = pa.RecordBatch.from_pydict(
+                {"doc_id": list(range(500)), "signature": [row.tobytes() for row in side]}
+            )
+            keys.append(next(nd._keys(cut)([batch]))["key"].to_numpy().reshape(500, -1))
+        assert all(np.intersect1d(a, b).size for a, b in zip(*keys))
+        assert np.unique(keys[0]).size == keys[0].size
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicate_groups(df).count() == 0

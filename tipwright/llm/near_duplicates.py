@@ -1,9 +1,10 @@
 """Groups of documents whose word shingles are nearly the same.
 
-Each distinct shingle set has a signature of one byte per MinHash function.  It is
-cut into chunks.  Two signatures that differ in fewer places than the chunks can
-take hold a chunk with at most one difference (pigeonhole), so each chunk gives a
-key for every place left out, and all such pairs share a key.
+Each distinct shingle set has a signature of 16 bits per MinHash function.  It is cut
+into chunks.  Two signatures that differ in fewer than two places per chunk hold a
+chunk with at most one difference (pigeonhole), so each chunk gives a key for every
+place left out, and all such pairs share a key.  Pairs that differ in more places are
+not looked for; the number of chunks makes them unlikely.
 
 Within a key, sets are first compared with the smallest one only.  What this leaves
 apart is then compared in blocks by parity sketches: the bits in which two sketches
@@ -32,12 +33,10 @@ from tipwright.session import cut_lineage
 
 SHINGLE_WORDS = 5
 #: Places of a signature at most; each gives a key.
-MAX_PLACES = 42
-#: Bytes of a chunk at most; a key has 48 bits for them.
-MAX_CHUNK_BYTES = 6
-#: How likely two sets exactly as similar as the threshold may share no key, and how
-#: likely they may differ in too many places to be compared in full.
-MISSED_KEYS, MISSED_DISTANCE = 3e-5, 2e-5
+MAX_PLACES = 48
+#: How likely two sets exactly as similar as the threshold may differ in more places
+#: than the chunks can take.
+MISSED = 5e-5
 #: Sets of one key that a task compares with each other.
 BLOCK_SETS = 4096
 
@@ -47,40 +46,32 @@ _FACTORS = np.random.default_rng(11).integers(0, 2**63, MAX_PLACES, dtype=np.uin
 
 
 class Scheme(NamedTuple):
-    """How signatures are cut: chunks, bytes of a chunk, and in how many places a pair
-    may differ."""
+    """How signatures are cut: chunks, and places of a chunk."""
 
     chunks: int
-    chunk_bytes: int
-    max_distance: int
+    chunk_places: int
 
     @property
     def places(self) -> int:
-        return self.chunks * self.chunk_bytes
+        return self.chunks * self.chunk_places
+
+    @property
+    def max_distance(self) -> int:
+        """In how many places two signatures may differ and still share a key for sure."""
+        return 2 * self.chunks - 1
 
 
-def _at_most(k: int, n: int, chance: float) -> float:
-    """Probability that at most `k` of `n` places differ."""
-    return sum(comb(n, i) * chance**i * (1 - chance) ** (n - i) for i in range(k + 1))
+def _more_than(k: int, n: int, chance: float) -> float:
+    """Probability that more than `k` of `n` places differ."""
+    return sum(comb(n, i) * chance**i * (1 - chance) ** (n - i) for i in range(k + 1, n + 1))
 
 
 def scheme(percent: int) -> Scheme:
     """The longest chunks, whose keys are shared by the fewest others, that still find
     pairs with a similarity of `percent`."""
-    differs = (1 - percent / 100) * 255 / 256  # unequal hashes can share their byte
-    for size in range(MAX_CHUNK_BYTES, 0, -1):
-        missed = 1 - _at_most(1, size, differs)
-        chunks = 1
-        while missed**chunks > MISSED_KEYS and chunks * size <= MAX_PLACES:
-            chunks += 1
-        if chunks * size <= MAX_PLACES:
-            break
-    places = chunks * size
-    distance = next(
-        d for d in range(places + 1)
-        if d == places or 1 - _at_most(d, places, differs) <= MISSED_DISTANCE
-    )
-    return Scheme(chunks, size, distance)
+    cuts = [Scheme(n, size) for size in range(MAX_PLACES, 0, -1) for n in range(1, MAX_PLACES // size + 1)]
+    differs = 1 - percent / 100
+    return next(c for c in cuts if _more_than(c.max_distance, c.places, differs) <= MISSED)
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -98,14 +89,14 @@ def _signatures(n_places: int):
             for first, sets in _sets(batch["text"]):
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
-                places = np.zeros((len(sets), n_places), np.uint8)
+                places = np.zeros((len(sets), n_places), np.uint16)
                 sums = np.zeros((2, len(sets)), np.uint64)
                 if len(full):
                     every = np.concatenate(sets)
                     starts = (np.cumsum(sizes) - sizes)[full]
                     for k, factor in enumerate(_FACTORS[:n_places]):
                         low = np.minimum.reduceat(every * factor, starts)
-                        places[full, k] = mix(low) >> np.uint64(56)
+                        places[full, k] = mix(low) >> np.uint64(48)
                     sums[0, full] = np.add.reduceat(every, starts)
                     sums[1, full] = np.add.reduceat(mix(every + np.uint64(1)), starts)
                 yield pa.RecordBatch.from_arrays(
@@ -127,17 +118,18 @@ def _keys(cut: Scheme):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            places = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8)
-            chunks = places.reshape(-1, cut.chunks, cut.chunk_bytes).astype(np.int64)
-            out = np.empty((batch.num_rows, cut.chunks, cut.chunk_bytes), np.int64)
-            for gone in range(cut.chunk_bytes):
-                value = np.zeros(chunks.shape[:2], np.int64)
-                for k in range(cut.chunk_bytes):
-                    value = value * 256 + (0 if k == gone else chunks[:, :, k])
-                out[:, :, gone] = value + ((np.arange(cut.chunks) * cut.chunk_bytes + gone) << 48)
+            places = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16)
+            chunks = places.reshape(-1, cut.chunks, cut.chunk_places).astype(np.uint64)
+            out = np.empty(chunks.shape, np.uint64)
+            for gone in range(cut.chunk_places):
+                value = np.arange(cut.chunks, dtype=np.uint64) * np.uint64(cut.chunk_places) + np.uint64(gone)
+                for k in range(cut.chunk_places):
+                    if k != gone:
+                        value = mix(value + np.uint64(1)) + chunks[:, :, k]
+                out[:, :, gone] = mix(value)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(np.arange(batch.num_rows).repeat(cut.places))),
-                 pa.array(out.ravel())],
+                 pa.array(signed(out.ravel()))],
                 ["doc_id", "key"],
             )
 
@@ -216,7 +208,7 @@ def _close_pairs(percent: int, spanning: bool):
             rows[n].to_numpy() for n in ("doc_id", "label", "n_shingles", "side")
         )
         label = label.copy()
-        places = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8)
+        places = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16)
         places = places.reshape(-1, cut.places)
         sketches = rows["sketch"].to_pylist()
         slots = np.array([8 * len(s) for s in sketches])
