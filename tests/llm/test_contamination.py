@@ -66,3 +66,42 @@ def test_copy_with_few_words_in_a_row(spark):
     benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     rows = ct.find_contamination(docs, benchmark).collect()
     assert [(r.doc_id, r.item_id, r.score) for r in rows] == [(1, 7, (2 * 23 - 7) / 60)]
+
+
+def test_common_words_align_nothing(spark):
+    """Documents and items that share only a common phrase."""
+    text = lambda kind, i: " ".join([*(f"{kind}{i}x{k}" for k in range(9)), "which of the", f"{kind}{i}"])
+    docs = spark.createDataFrame([(i, text("d", i)) for i in range(300)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, text("i", i)) for i in range(300)], "item_id long, text string")
+    assert ct.choose_seeds(docs, items)[0].isEmpty()
+    assert ct.find_contamination(docs, items).isEmpty()
+
+
+def test_edited_copies_among_common_phrases(spark):
+    """Items of common phrases, one of them copied by more documents than hold a rare n-gram."""
+    rng = random.Random(8)
+    phrases = [" ".join(f"{c}{i}" for c in "abc") for i in range(12)]
+    items = [(i, " ".join(rng.choice(phrases) + f" {rng.choice('pqrst')}" for _ in range(9))) for i in range(20)]
+    docs = [" ".join(f"{rng.choice(phrases)} {rng.random()}" for _ in range(9)) for _ in range(900)]
+    want = set()
+    for n in range(400):
+        item = rng.choice([0, n % 20])
+        copy = items[item][1].split()
+        for at in rng.sample(range(len(copy)), 4):
+            copy[at] = str(rng.random())
+        want.add((len(docs), item))
+        docs.append(" ".join([str(rng.random()), *copy]))
+    rows = ct.find_contamination(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"),
+    ).collect()
+    found = {(r.doc_id, r.item_id) for r in rows if r.score > 0.7}
+    assert len(want & found) >= 0.9 * len(want) and not found - want
+
+
+def test_long_item_among_short_ones(spark):
+    long = " ".join(f"w{i}" for i in range(3000))
+    items = spark.createDataFrame([(1, long), (2, "one two three four five")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"x {long} y"), (2, "so one two three four five")], "doc_id long, text string")
+    rows = ct.find_contamination(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in rows) == [(1, 1, 1.0), (2, 2, 1.0)]

@@ -1,8 +1,8 @@
 """Training documents that hold passages of a benchmark, also edited ones.
 
-Short word n-grams tie a document to a test item.  Around those seeds the item is
-aligned with the document's words by the Smith-Waterman algorithm, so replaced,
-added and dropped words only lower the score.
+Short word n-grams tie a document to a test item, where they are rare among documents.
+Around those seeds the item is aligned with the document's words by the Smith-Waterman
+algorithm, so replaced, added and dropped words only lower the score.
 """
 
 from __future__ import annotations
@@ -14,44 +14,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipwright.llm.bytehash import signed, text_blocks, word_grams, words
+from tipwright.llm.bytehash import Words, mix, signed, text_blocks, word_grams, words
 from tipwright.llm.workers import tidy
+from tipwright.session import cut_lineage
 
-#: Words of a seed.
-SEED_WORDS = 3
+#: Words of the shortest seeds, and how often that doubles for longer ones.
+SEED_WORDS, LEVELS = 3, 3
+#: An n-gram is rare if at most so many documents hold it.
+RARE_DOCS = 50
+#: One that is not serves all the same if at least one in so many documents that hold it
+#: also hold the item's words beside it: these are copies of the item.
+COPIES_AMONG = 20
 #: An item is found in a document from this share of its best possible score.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
-#: Bits of the filter that documents' n-grams pass first; its size is fixed.
+#: Documents' n-grams first pass a filter of `2 ** FILTER_BITS` bits.
 FILTER_BITS = 24
 
 
-def _seed_hashes(batch: pa.RecordBatch, text: str):
-    """For each block of texts: the block, its words, and its n-grams with the
-    place of their first word."""
-    for block in text_blocks(batch[text]):
-        w = words(block)
-        grams, at = word_grams(w, SEED_WORDS)
-        yield block, w, grams, at
-
-
-def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, w, grams, at in _seed_hashes(batch, "text"):
-            item = np.searchsorted(w.first, at, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["item_id"].take(pa.array(block.first + item)),
-                    pa.array(signed(grams)),
-                    pa.array((at - w.first[item]).astype(np.int32)),
-                ],
-                ["item_id", "seed", "item_at"],
-            )
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A bitmap of the seeds' leading bits.  It has `2 ** FILTER_BITS` bits for any
-    number of items; a seed's bit is always set."""
+def _filter(seeds: DataFrame) -> np.ndarray:
+    """The seeds' leading bits as set bits of a byte array, whose size is fixed; a
+    seed's bit is always set."""
     place = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
     parts = (
         seeds.select(place.alias("place"))
@@ -61,26 +44,131 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     for r in parts.toLocalIterator():
         out[r.part] = r.bits
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
+    return out.view(np.uint8)
 
 
-def _document_hits(bitmap: np.ndarray):
-    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shift = np.uint64(64 - FILTER_BITS)
-        for batch in batches:
-            for block, w, grams, at in _seed_hashes(batch, "text"):
-                keep = bitmap[grams >> shift]
-                grams, at = grams[keep], at[keep]
-                doc = np.searchsorted(w.first, at, side="right") - 1
+def _passes(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    place = grams >> np.uint64(64 - FILTER_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).view(bool)
+
+
+def _levels(w: Words, bits: np.ndarray | None = None):
+    """For each length of seeds: the n-grams of a block, the place of their first word,
+    and their text.  With a filter, only n-grams whose every part passes it."""
+    grams, at = word_grams(w, SEED_WORDS)
+    text = np.searchsorted(w.first, at, side="right") - 1
+    for level in range(LEVELS):
+        if bits is not None:
+            passed = _passes(bits, grams)
+            grams, at, text = grams[passed], at[passed], text[passed]
+        yield level, grams, at, text
+        # Two side by side make one of twice the words.
+        beside = np.searchsorted(at, at + (SEED_WORDS << level))
+        beside = np.minimum(beside, len(at) - 1)
+        pair = (at[beside] == at + (SEED_WORDS << level)) & (text[beside] == text)
+        grams = mix(mix(grams[pair]) + grams[beside[pair]])
+        at, text = at[pair], text[pair]
+
+
+def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in text_blocks(batch["text"]):
+            w = words(block)
+            for level, grams, at, item in _levels(w):
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["doc_id"].take(pa.array(block.first + doc)),
-                        pa.array(signed(grams)),
-                        pa.array((at - w.first[doc]).astype(np.int32)),
+                        batch["item_id"].take(pa.array(block.first + item)),
+                        pa.array(np.diff(w.first)[item].astype(np.int32)),
+                        pa.array(np.full(len(at), level, np.int32)), pa.array(signed(grams)),
+                        pa.array((at - w.first[item]).astype(np.int32)),
                     ],
-                    ["doc_id", "seed", "doc_at"],
+                    ["item_id", "item_words", "level", "seed", "item_at"],
                 )
 
+
+def _holders(bits: np.ndarray):
+    """How many documents of a block hold each n-gram."""
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                for _, grams, _, text in _levels(words(block), bits):
+                    order = np.lexsort((text, grams))
+                    grams, text = grams[order], text[order]
+                    new = np.ones(len(grams), bool)
+                    new[1:] = (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])
+                    seeds, docs = np.unique(grams[new], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(signed(seeds)), pa.array(docs.astype(np.int64))], ["seed", "docs"]
+                    )
+
+    return holders
+
+
+def _choose(item: pa.Table) -> pa.Table:
+    """The n-grams of one item that serve as seeds; `docs` says how many documents hold
+    each, and those that none holds are absent."""
+    level, at, docs = (item[n].to_numpy() for n in ("level", "item_at", "docs"))
+    n_words = item["item_words"][0].as_py()
+    held = np.zeros((LEVELS + 1, n_words), np.int64)
+    held[level, at] = docs
+    chosen = np.zeros(len(at), bool)
+    known = np.zeros(n_words + 1, np.int64)  # words before which a chosen seed begins
+    for k in range(LEVELS):
+        size = SEED_WORDS << k
+        here = np.flatnonzero(level == k)
+        copies = np.zeros(len(here), np.int64)
+        for back in range(min(size, n_words - 1) + 1):
+            copies = np.maximum(copies, np.where(at[here] >= back, held[k + 1, at[here] - back], 0))
+        fits = (docs[here] <= RARE_DOCS) | (docs[here] <= COPIES_AMONG * copies)
+        if n_words < 2 * size or k == LEVELS - 1:
+            fits[:] = True  # the item has no longer ones
+        # Documents with a chosen part of an n-gram are found without it.
+        last = np.minimum(at[here] + size // 2 + 1, n_words)
+        fits &= known[last] == known[at[here]]
+        chosen[here[fits]] = True
+        begins = np.zeros(n_words, np.int64)
+        begins[at[chosen]] = 1
+        known[1:] = np.cumsum(begins)
+    return item.filter(pa.array(chosen)).select(["item_id", "item_words", "seed", "item_at"])
+
+
+def choose_seeds(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """`item_id, item_words, seed, item_at` of the n-grams that tie documents to items, and
+    the filter for the n-grams of all items.
+
+    Where an n-gram of an item is common among documents, longer ones take its place.
+    One that is common because the item itself was copied often stays.
+    """
+    grams = items.mapInArrow(
+        _item_seeds, "item_id long, item_words int, level int, seed long, item_at int"
+    )
+    bits = _filter(grams)
+    docs = texts.select("text").mapInArrow(tidy(_holders(bits)), "seed long, docs long")
+    counted = grams.join(docs.groupBy("seed").agg(F.sum("docs").alias("docs")), "seed")
+    seeds = counted.groupBy("item_id").applyInArrow(
+        _choose, "item_id long, item_words int, seed long, item_at int"
+    )
+    return cut_lineage(seeds), bits
+
+
+def _document_hits(every: np.ndarray, chosen: np.ndarray):
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                w = words(block)
+                for _, grams, at, doc in _levels(w, every):
+                    keep = _passes(chosen, grams)
+                    grams, at, doc = grams[keep], at[keep], doc[keep]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch["doc_id"].take(pa.array(block.first + doc)),
+                            pa.array(signed(grams)),
+                            pa.array((at - w.first[doc]).astype(np.int32)),
+                        ],
+                        ["doc_id", "seed", "doc_at"],
+                    )
+
     return hits
 
 
@@ -121,17 +209,21 @@ def _split_words(column: pa.Array) -> list[np.ndarray]:
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 512):
-            part = batch.slice(start, 512)
-            items = _split_words(part["item_text"])
-            passages = _split_words(part["passage"])
-            share = alignment_scores(items, passages) / (
-                MATCH * np.maximum(1, np.array([len(x) for x in items]))
-            )
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["item_id"], part["first_word"], pa.array(share)],
-                ["doc_id", "item_id", "first_word", "score"],
-            )
+        items, passages = _split_words(batch["item_text"]), _split_words(batch["passage"])
+        share = np.zeros(len(items))
+        longest = np.array([max(len(x), len(y)) for x, y in zip(items, passages)], np.int64)
+        order = np.argsort(longest)
+        start = 0
+        while start < len(order):  # pairs of like length, so that a long one delays no others
+            end = np.searchsorted(longest[order], 2 * longest[order[start]] + 8, side="right")
+            part = order[start : min(end, start + 512)]
+            best = alignment_scores([items[i] for i in part], [passages[i] for i in part])
+            share[part] = best / [MATCH * max(1, len(items[i])) for i in part]
+            start += len(part)
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["item_id"], batch["first_word"], pa.array(share)],
+            ["doc_id", "item_id", "first_word", "score"],
+        )
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,9 +257,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     `score` is the alignment score as a share of that of a full copy, and
     `first_word` the place in the document where the aligned passage begins.
 
-    Every n-gram of an item is a seed, so an edited copy is found by any `SEED_WORDS`
-    words in a row that it keeps, however common they are.  An item with fewer than
-    `SEED_WORDS` words has one seed, all its words; documents count as holding it
+    An item is looked for by three words in a row that it keeps and few documents hold.
+    Where all are common, six or twelve in a row must be left (see `choose_seeds`).  An
+    item with fewer than `SEED_WORDS` words has one seed, all its words; documents count as holding it
     only if they have no other words.  Upper and lower case are the same.  Null and
     empty texts match nothing; repeated rows count once.
     """
@@ -175,12 +267,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.col("item_id").cast("long"), F.lower("text").alias("text")
     ).where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
-    grams = items.mapInArrow(_item_seeds, "item_id long, seed long, item_at int")
+    seeds, every = choose_seeds(texts, items)
     hits = texts.mapInArrow(
-        tidy(_document_hits(_seed_filter(grams))), "doc_id long, seed long, doc_at int"
+        tidy(_document_hits(every, _filter(seeds))), "doc_id long, seed long, doc_at int"
     )
-    lengths = items.select("item_id", F.size(F.split("text", r"\s+")).alias("item_words"))
-    seeds = grams.join(lengths, "item_id").select("item_id", "seed", "item_at", "item_words")
     # Where the item would begin in the document; seeds of one copy agree nearly.
     found = hits.join(seeds, "seed").select(
         "doc_id", "item_id", "item_words",
