@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
+import pyarrow as pa
 
 from tipwright.llm import repeated_text as rt
 from tipwright.llm.bytehash import PrefixHash
@@ -75,3 +77,30 @@ def test_suffix_order():
         range(500), key=lambda i: (segment[i], data[starts[i] : starts[i] + 60].tobytes(), i)
     )
     assert order.tolist() == want
+
+
+def test_many_copies_in_different_surroundings():
+    """One passage with different words around it in 8,000 documents, all made up."""
+    rng = random.Random(4)
+    words = lambda size: "".join(rng.choices(["river ", "stone ", "of ", "alpha "], k=20))[:size]
+    passage = "".join(rng.choices("abcdefgh", k=110))
+    n = 8000
+    around = [(words(34) + passage + words(20)).encode() for _ in range(n)]
+    same = pa.array(np.zeros(n, np.int64))
+    rows = pa.table({
+        "key": same, "low": same, "high": same, "doc_id": pa.array(range(n)),
+        "at": pa.array(np.full(n, 64)), "left": pa.array(np.full(n, 64)),
+        "around": pa.array(around, pa.binary()),
+    })
+    begun = time.process_time()
+    docs, begins, ends = rt._repeated_spans(rows)
+    assert time.process_time() - begun < 6
+    seen, gone = set(), {}
+    for doc, text in enumerate(around):
+        for i in range(65):
+            part = text[i : i + 100]
+            if part in seen:
+                gone.setdefault(doc, []).append(i)
+            seen.add(part)
+    got = {d: (b, e) for d, b, e in zip(docs.tolist(), begins.tolist(), ends.tolist())}
+    assert got == {doc: (min(i), max(i) + 100) for doc, i in gone.items()}

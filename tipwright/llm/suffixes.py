@@ -1,19 +1,20 @@
-"""Sorting of suffixes by hash-compared common extensions.
+"""Repeated strings among suffixes of one byte array.
 
-Prefix polynomial hashes give the hash of any byte range at once, so a binary search
-finds how far two suffixes agree, and a comparison takes a logarithmic number of
-steps.  A bottom-up merge sort does all comparisons of a level together.  Ranges
-that hashes call equal are compared byte by byte before they count as equal.
+Prefix polynomial hashes give the hash of any byte range at once.  Sorting by them
+brings equal strings together, and a binary search finds how far two suffixes agree.
+Only different strings are sorted by their bytes, each of them once.  Ranges that
+hashes call equal are compared byte by byte before they count as repeats.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tipwright.llm.bytehash import PrefixHash
 
-#: Bytes compared at once when equal hashes are confirmed.
-VERIFY_BYTES = 1 << 22
+#: Bytes compared at once when equal hashes are confirmed: few enough for the cache.
+VERIFY_BYTES = 1 << 18
 
 
 def same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -50,51 +51,20 @@ def common_extension(
     return low
 
 
-def _before(text, data, x, y, width, ties) -> np.ndarray:
-    """Whether suffix `x` sorts before `y` by their first `width` bytes; `ties` where
-    they are equal."""
-    out = ties.copy()
-    differ = np.flatnonzero(text.ranges(x, x + width) != text.ranges(y, y + width))
-    x, y = x[differ], y[differ]
-    n = common_extension(text, x, y, np.full(len(x), width - 1))
-    out[differ] = data[x + n] < data[y + n]
-    return out
-
-
 def sort_suffixes(
     text: PrefixHash, data: np.ndarray, starts: np.ndarray, segment: np.ndarray, width: int
 ) -> np.ndarray:
     """The order of the suffixes at `starts` by their first `width` bytes, within each
     run of equal `segment`; equal suffixes keep their order."""
-    order = np.arange(len(starts))
-    if not len(order):
-        return order
-    first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-    sizes = np.diff(np.r_[first, len(order)])
-    base, end = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
-    local = np.arange(len(order)) - base
-    run = 1
-    while run < sizes.max():
-        live = np.flatnonzero(end - base > run)
-        block = local[live] // run
-        other = base[live] + (block ^ 1) * run  # the run to merge with
-        low = np.minimum(other, end[live])
-        high = np.minimum(other + run, end[live])
-        begin = low.copy()
-        while (open_ := np.flatnonzero(low < high)).size:
-            middle = (low[open_] + high[open_]) // 2
-            earlier = _before(
-                text, data, starts[order[middle]], starts[order[live[open_]]], width,
-                block[open_] % 2 == 1,
-            )
-            low[open_[earlier]] = middle[earlier] + 1
-            high[open_[~earlier]] = middle[~earlier]
-        place = base[live] + (block // 2) * 2 * run + local[live] % run + low - begin
-        merged = order.copy()
-        merged[place] = order[live]
-        order = merged
-        run *= 2
-    return order
+    if not len(starts):
+        return np.arange(0)
+    _, first, kind = np.unique(
+        text.ranges(starts, starts + width), return_index=True, return_inverse=True
+    )
+    strings = sliding_window_view(data, width)[starts[first]].view(f"S{width}").ravel()
+    rank = np.empty(len(first), np.int64)
+    rank[np.argsort(strings)] = np.arange(len(first))
+    return np.lexsort((rank[kind], segment))
 
 
 def longest_shared(
@@ -118,12 +88,11 @@ def repeats_earlier(
     """Whether the `width` bytes at each start also stand at an earlier start of the
     same run of `segment`."""
     out = np.zeros(len(starts), bool)
-    order = sort_suffixes(text, data, starts, segment, width)
-    x, y = starts[order[:-1]], starts[order[1:]]
-    equal = (segment[order[:-1]] == segment[order[1:]]) & (
-        text.ranges(x, x + width) == text.ranges(y, y + width)
-    )
-    pairs = np.flatnonzero(equal)
-    sure = same_bytes(data, x[pairs], y[pairs], np.full(len(pairs), width))
+    strings = text.ranges(starts, starts + width)
+    order = np.lexsort((strings, segment))  # equal strings side by side, the earliest first
+    x, y = order[:-1], order[1:]
+    pairs = np.flatnonzero((segment[x] == segment[y]) & (strings[x] == strings[y]))
+    x, y = starts[x[pairs]], starts[y[pairs]]
+    sure = same_bytes(data, x, y, np.full(len(pairs), width))
     out[order[pairs[sure] + 1]] = True
     return out
