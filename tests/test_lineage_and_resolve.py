@@ -162,3 +162,17 @@ def test_http_resolver_maps_answers_and_errors():
     assert rows[1]["status"] == 429 and rows[1]["org"] is None
     assert rows[2]["status"] is None
     assert rows[3]["status"] is None
+
+
+def test_result_files_are_listed_by_tasks(spark, scratch_dir):
+    """Files at every depth are found without Spark's index of files on the driver."""
+    keys = ["result.json", "a/result.json", "a/b/c/result.json", "a/b/c/d/e/f/g/result.json"]
+    for key in [*keys, "a/b/c/d/other.json"]:
+        path = os.path.join(scratch_dir, "bucket", key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write(key)
+    docs = results.result_src.read_result_files(spark, scratch_dir)
+    assert not docs.inputFiles()
+    got = docs.where("written_at IS NOT NULL").select("source_key", "body").collect()
+    assert sorted(map(tuple, got)) == sorted((k, k) for k in keys)
