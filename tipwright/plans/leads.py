@@ -14,7 +14,7 @@ from tipwright.operators import entries, lookups, routing
 from tipwright.plans.intake import result_document_keys
 from tipwright.plans.reruns import with_confidence
 from tipwright.session import work_folder
-from tipwright.sources.results import current_results
+from tipwright.sources import results as result_src
 from tipwright.sources.tables import read_table
 
 LEAD = ["route", "report_id", "mobile_phone", "ip_address", "timestamp_pkt"]
@@ -77,7 +77,7 @@ def review_uncertain_leads(spark: SparkSession, root: str) -> DataFrame:
     person must check first, since a misread digit points at an uninvolved person."""
     docs = with_confidence(read_table(spark, root, "result_docs"))
     leads = result_leads(
-        current_results(docs, extra=("confidence",)), read_table(spark, root, "ip_lookups")
+        result_src.current_results(docs, extra=("confidence",)), read_table(spark, root, "ip_lookups")
     )
     decisions = lead_decisions(leads)
     out = work_folder(spark, "review_uncertain_leads")
@@ -92,7 +92,7 @@ def trace_documents(uploads: DataFrame, docs: DataFrame, lookups_df: DataFrame)
     Results are reduced to one row per file before they meet documents, and a file
     has at most one row per document key that its own key can stand for.
     """
-    current = current_results(with_confidence(docs), extra=("confidence",))
+    current = result_src.current_results(with_confidence(docs), extra=("confidence",))
     stored = docs.select(*FILE)
     usable = current.where("is_object").select(*FILE, F.lit(True).alias("usable"))
     leads = result_leads(current, lookups_df).select(*FILE, "route")
