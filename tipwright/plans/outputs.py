@@ -32,7 +32,9 @@ from tipwright.sources.tables import is_missing_path, read_table
 def write_enriched_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write every report's enriched rows as one CSV with header and read them back."""
     out = work_folder(spark, "write_enriched_csv")
-    csv_sink.write_report_csv(result_jobs.enrich_results(spark, root), out)
+    csv_sink.write_report_csv(
+        result_jobs.enrich_results(spark, root), out, csv_sink.REPORT_GROUPS
+    )
     return csv_sink.read_report_csv(spark, out)
 
 
@@ -143,7 +145,7 @@ def process_arrived_results(spark: SparkSession, root: str) -> DataFrame:
     finally:
         current.unpersist()
     stored = spark.read.parquet(f"{out}/enriched")
-    csv_sink.write_report_csv(stored, f"{out}/reports")
+    csv_sink.write_report_csv(stored, f"{out}/reports", csv_sink.REPORT_GROUPS)
     route_outputs(stored, f"{out}/routes", uuid.uuid4().hex)
     return stored
 
