@@ -58,3 +58,27 @@ def test_only_changed_routes_are_replaced(spark, scratch_dir, monkeypatch):
     # An older version that lands late changes nothing.
     late = (0, *doc(0, "2", address="198.51.100.7")[1:])
     assert land(spark, scratch_dir, late) == [("telenor", "1")]
+
+
+def test_all_folders_come_from_one_pass(spark, scratch_dir, monkeypatch):
+    """However many routes change, each routed row is computed once for them."""
+    computed = spark.sparkContext.accumulator(0)
+    inner = publish.routes_of
+
+    def counted(log, cfg):
+        def count(parts):
+            for part in parts:
+                computed.add(part.num_rows)
+                yield part
+
+        rows = inner(log, cfg)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(publish, "changed_routes", lambda *_: list(config.ALL_ROUTES))
+    monkeypatch.setattr(publish, "routes_of", counted)
+    found = land(
+        spark, scratch_dir, doc(1, "1", phone="+923001234567"), doc(2, "2", phone="+923401234567"),
+        doc(3, "3", address="198.51.100.7"),
+    )
+    assert found == [("mobilink", "1"), ("ptcl", "3"), ("telenor", "2")]
+    assert computed.value == 3

@@ -38,6 +38,12 @@ def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(log, batch_id))
 
 
+def read_batch(spark: SparkSession, log: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows that one micro-batch wrote, with its `batch_id`."""
+    rows = spark.read.schema(schema).parquet(batch_path(log, batch_id))
+    return rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+
+
 def log_schema(schema: T.StructType) -> T.StructType:
     """`schema` plus the batch id the log's folders carry."""
     return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])

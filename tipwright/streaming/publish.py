@@ -7,6 +7,7 @@ routes in which these differ are published again, each folder as a whole.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +18,9 @@ from tipwright.operators import lookups
 from tipwright.session import checkpoint_root
 from tipwright.sinks import csv as csv_sink
 from tipwright.sinks.folders import FolderPublisher, names_in
+from tipwright.sources.results import current_results
 from tipwright.streaming import batches
-from tipwright.streaming.results import KEY, VERSION, enrich_batch
+from tipwright.streaming.results import KEY, VERSION, enrich_current
 from tipwright.streaming.routes import ROUTE_LOG, SOURCE_BATCH, route_batch, routes_of
 
 
@@ -31,18 +33,24 @@ def changed_routes(
     log and no comparison of whole routes.
     """
     report = report_id_from_key("source_key")
-    after = batches.read_log(spark, log, ROUTE_LOG, batch_id + 1).withColumn("report", report)
-    named = after.where(F.col(batches.BATCH_COLUMN) == batch_id).select("report").distinct()
-    sides = []
-    for upto, count in ((batch_id, -1), (batch_id + 1, 1)):
-        rows = batches.read_log(spark, log, ROUTE_LOG, upto).withColumn("report", report)
-        rows = rows.join(named, rows["report"].eqNullSafe(named["report"]), "left_semi")
-        sides.append(routes_of(rows, cfg).withColumn("count", F.lit(count)))
-    differing = (
-        sides[0].unionByName(sides[1]).groupBy(*schemas.ROUTED_COLUMNS)
-        .agg(F.sum("count").alias("count")).where("count <> 0")
-    )
-    return sorted(r.route for r in differing.select("route").distinct().collect())
+    new = batches.read_batch(spark, log, ROUTE_LOG, batch_id)
+    named = new.select(report.alias("report")).distinct()
+    old = batches.read_log(spark, log, ROUTE_LOG, batch_id).withColumn("report", report)
+    old = old.join(named, old["report"].eqNullSafe(named["report"]), "left_semi").drop("report")
+    after = old.unionByName(new).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        before = after.where(F.col(batches.BATCH_COLUMN) < batch_id)
+        sides = [
+            routes_of(rows, cfg).withColumn("count", F.lit(count))
+            for rows, count in ((before, -1), (after, 1))
+        ]
+        differing = (
+            sides[0].unionByName(sides[1]).groupBy(*schemas.ROUTED_COLUMNS)
+            .agg(F.sum("count").alias("count")).where("count <> 0")
+        )
+        return sorted(r.route for r in differing.select("route").distinct().collect())
+    finally:
+        after.unpersist()
 
 
 def start_publish_stream(
@@ -66,13 +74,24 @@ def start_publish_stream(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows, _ = enrich_batch(batch, attributes, cfg)
-        rows = rows.withColumn(batches.BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        batches.write_batch(route_batch(rows, cfg), log, batch_id)
+        # Rows and markers both start from the parsed results: parse once.
+        current = current_results(batch, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows, _ = enrich_current(current, attributes, cfg)
+            rows = rows.withColumn(batches.BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            batches.write_batch(route_batch(rows, cfg), log, batch_id)
+        finally:
+            current.unpersist()
+        changed = changed_routes(spark, log, batch_id, cfg)
+        # All folders come from one pass over the log.
         routed = routes_of(batches.read_log(spark, log, ROUTE_LOG, batch_id + 1), cfg)
-        for route in changed_routes(spark, log, batch_id, cfg):
-            part = routed.where(F.col("route") == route).select(*csv_sink.route_columns(route))
-            publisher.publish(part, route, **csv_sink.WRITE_OPTIONS)
+        routed = routed.where(F.col("route").isin(changed)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for route in changed:
+                part = routed.where(F.col("route") == route).select(*csv_sink.route_columns(route))
+                publisher.publish(part, route, **csv_sink.WRITE_OPTIONS)
+        finally:
+            routed.unpersist()
         batches.resolve_log(
             spark, log, ROUTE_LOG, KEY, VERSION + [SOURCE_BATCH], batch_id
         )

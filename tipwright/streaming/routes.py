@@ -46,25 +46,22 @@ def route_batch(enriched_log: DataFrame, cfg: config.PipelineConfig = config.DEF
     Each document version has exactly one row with `pos` 0 or NULL (its
     first entry, its only row, or its marker); that row also becomes the
     version's marker, so a new version without routable rows still hides the
-    old ones.  No shuffle.
+    old ones.  One pass, no shuffle.
     """
-    marker_rows = enriched_log.where(F.col("pos").isNull() | (F.col("pos") == 0)).select(
-        *KEY, *VERSION,
-        F.col(batches.BATCH_COLUMN).alias(SOURCE_BATCH),
-        F.lit(False).alias(batches.ROW_FLAG),
-        *[F.lit(None).cast(S).alias(c) for c in DATA_COLUMNS],
-    )
+    marker = F.col("pos").isNull() | (F.col("pos") == 0)
     routable = (
         mobile_columns("mobile_phone", cfg)["operator"].isNotNull()
         | is_target_isp("hosting_company", cfg.isp_needles)
     )
-    data_rows = enriched_log.where(F.col(batches.ROW_FLAG) & routable).select(
+    kinds = F.array_compact(F.array(
+        F.when(F.col(batches.ROW_FLAG) & routable, True), F.when(marker, False)
+    ))
+    return enriched_log.select("*", F.explode(kinds).alias("_data")).select(
         *KEY, *VERSION,
         F.col(batches.BATCH_COLUMN).alias(SOURCE_BATCH),
-        F.lit(True).alias(batches.ROW_FLAG),
-        *DATA_COLUMNS,
+        F.col("_data").alias(batches.ROW_FLAG),
+        *[F.when(F.col("_data"), F.col(c)).alias(c) for c in DATA_COLUMNS],
     )
-    return data_rows.unionByName(marker_rows)
 
 
 def start_route_stream(
