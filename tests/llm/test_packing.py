@@ -74,3 +74,21 @@ def test_neighbours_from_all_parts_of_the_table(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(df, default_tokenizer()).count() == 0
+
+
+def test_index_forgets_used_documents():
+    """Lists get shorter as documents are used; the neighbours stay the same."""
+    draw = np.random.default_rng(3)
+    docs = [draw.integers(0, 300, 40).astype(np.uint32) for _ in range(200)]
+    idf = np.linspace(3, 0.1, 300).astype(np.float32)
+    full, index = packing.Index(docs, idf), packing.Index(docs, idf)
+    for i in range(0, 200, 2):
+        index.take(i)
+    scores = np.zeros(200)
+    for term in full.queries[7]:
+        here = slice(full.first[term], full.first[term + 1])
+        scores[full.places[here]] += full.weights[here]
+    index.take(7)
+    want = [i for i in np.argsort(-scores, kind="stable") if i % 2 and i != 7 and scores[i] > 0]
+    assert list(index.neighbours(7)) == want and len(want) > packing.BEST
+    assert len(index.places) < 0.6 * len(full.places)

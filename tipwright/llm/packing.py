@@ -28,6 +28,8 @@ WINDOW = 2048
 SHARD_TOKENS = 4_000_000
 #: Documents with one first topic that are sent to the same task, about.
 TOPIC_DOCS = 4096
+#: Neighbours of a document that are sorted at first, about.
+BEST = 32
 #: BM25's saturation of counts and its weight of lengths.
 K1, B = 1.2, 0.75
 
@@ -139,12 +141,23 @@ class Index:
         )[order]
         self.first = np.searchsorted(terms[order], np.arange(len(idf) + 1))
         self.unused = np.ones(n, bool)
+        self.left = self.listed = n
         self.next = 0
 
     def take(self, i: int) -> int:
         self.unused[i] = False
+        self.left -= 1
         return i
 
+    def shrink(self) -> None:
+        """Leave used documents out of the lists once they are a tenth of them."""
+        if self.left > 0.9 * self.listed:
+            return
+        kept = self.unused[self.places]
+        self.first = np.concatenate([[0], np.cumsum(kept)])[self.first]
+        self.places, self.weights = self.places[kept], self.weights[kept]
+        self.listed = self.left
+
     def seed(self) -> int | None:
         """The next unused document in the order of the table."""
         while self.next < len(self.unused) and not self.unused[self.next]:
@@ -153,13 +166,19 @@ class Index:
 
     def neighbours(self, i: int) -> Iterator[int]:
         """Unused documents that share terms with document `i`, best first."""
+        self.shrink()
         spans = [slice(self.first[t], self.first[t + 1]) for t in self.queries[i]]
         places = np.concatenate([self.places[s] for s in spans])
         weights = np.concatenate([self.weights[s] for s in spans])
         scores = np.bincount(places, weights, len(self.unused))
         left = np.flatnonzero(self.unused & (scores > 0))
-        for at in left[np.argsort(-scores[left], kind="stable")]:
-            yield self.take(int(at))
+        # A window has room for few of them, so the best are sorted before the others.
+        scores = -scores[left]
+        least = np.partition(scores, BEST)[BEST] if len(left) > BEST else np.inf
+        for part in (scores <= least, scores > least):
+            some = np.flatnonzero(part)
+            for at in left[some[np.argsort(scores[some], kind="stable")]]:
+                yield self.take(int(at))
 
 
 def _order(docs: list[np.ndarray], idf: np.ndarray, room: int, window: int) -> Iterator[int]:
